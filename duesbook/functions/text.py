@@ -44,6 +44,11 @@ def strip_request_space(c) -> Column:
     return F.btrim(_col(c), F.lit(REQUEST_TRIM_CHARS))
 
 
+def strip_white(c) -> Column:
+    """Remove white space (space, tab, line breaks, form feed, vertical tab) at both ends."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def html_escape(c) -> Column:
     """Escape & < > \" ' as HTML entities, ampersand first."""
     out = _col(c)
