@@ -1,0 +1,33 @@
+"""A binary-stable text key for case/accent-blind grouping inside streaming state.
+
+Streaming state stores reject collated (non-binary) grouping keys, so streaming
+jobs group by this key instead: Unicode case folding, accents removed via
+canonical decomposition, trailing spaces dropped.  It is an Arrow-batched pandas
+UDF (vectorized transfer, one small function per value); batch jobs use the
+JVM-side collation in :func:`duesbook.functions.text.fold`.
+"""
+
+from __future__ import annotations
+
+import sys
+import unicodedata
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.functions import pandas_udf
+
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def fold_text(value: str | None) -> str | None:
+    if value is None:
+        return None
+    decomposed = unicodedata.normalize("NFKD", value.casefold())
+    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return unicodedata.normalize("NFC", stripped).rstrip(" ")
+
+
+@pandas_udf("string")
+def fold_key(values: pd.Series) -> pd.Series:
+    return values.map(fold_text, na_action="ignore")
