@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +29,6 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", stripped).rstrip(" ")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_key(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")

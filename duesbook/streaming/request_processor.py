@@ -121,12 +121,17 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def run_request_stream(spark: SparkSession, root: str, state_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every request file that arrived since the last run; returns all outcomes."""
+                       max_files_per_trigger: int | None = None,
+                       tables_root: str | None = None) -> DataFrame:
+    """Process every request file that arrived since the last run; returns all outcomes.
+
+    Requests stream from ``root``; the starting users and audit tables are read
+    from ``tables_root`` (default: the same folder).
+    """
     raw = table_stream(spark, root, "requests", max_files_per_trigger)
     dedup = raw.withWatermark("received_at", "1 hour").dropDuplicates(["request_id", "received_at"])
     run_available(dedup.writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(RequestProcessor(spark, root, state_dir)))
+                  .foreachBatch(RequestProcessor(spark, tables_root or root, state_dir)))
     return spark.read.parquet(f"{state_dir}/outcomes").drop("batch")
 
 
