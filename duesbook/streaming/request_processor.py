@@ -25,7 +25,7 @@ from duesbook.operators.sequence import number_rows
 from duesbook.sources.requests import parse_request_bodies
 from duesbook.sources.tables import AUDIT_LOGS, USERS, read_table
 from duesbook.streaming.runner import run_available, table_stream
-from duesbook.workspace import new_output_dir
+from duesbook.workspace import materialize, new_output_dir
 
 AUDIT_COLUMNS = AUDIT_LOGS.columns
 
@@ -65,7 +65,8 @@ class RequestProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        parsed = parse_request_bodies(batch)
+        # The batch feeds five operators; parse it once and keep it on shared storage.
+        parsed = materialize(parse_request_bodies(batch))
         users = self._users_before(batch_id)
         regs = A.register_members(parsed, users)
         regs = _write_read(spark, regs, f"{self.state}/registrations/batch={batch_id}")
