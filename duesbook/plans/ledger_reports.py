@@ -78,3 +78,15 @@ def user_directory(spark: SparkSession, root: str) -> DataFrame:
 def user_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of accounts."""
     return R.user_count(read_table(spark, root, "users"))
+
+
+def export_user_directory_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write the account listing (no passwords) as JSON objects with NULL fields kept,
+    and return the folder read back with the listing's schema."""
+    from duesbook.sources.files import export_json, read_json
+    from duesbook.workspace import new_output_dir
+
+    listing = R.user_directory(read_table(spark, root, "users"))
+    out = new_output_dir(spark, "user_directory_json")
+    export_json(listing, out)
+    return read_json(spark, out, listing.schema)
