@@ -56,12 +56,16 @@ class RequestProcessor:
             return read_table(self.spark, self.root, "users")
         return self.spark.read.schema(USERS.schema).parquet(f"{self.state}/users/batch={done[-1]}")
 
-    def _audit_high_before(self, batch_id: int):
-        base = read_table(self.spark, self.root, "audit_logs").select("id")
-        for b in _batches(self.spark, f"{self.state}/audit"):
-            if b < batch_id:
-                base = base.unionByName(self.spark.read.parquet(f"{self.state}/audit/batch={b}").select("id"))
-        return base.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+    def _next_audit_id(self, batch_id: int):
+        """First free audit id: one past the high-water mark left by the latest earlier
+        batch (a one-row table per batch), or past the stored audit log."""
+        done = [b for b in _batches(self.spark, f"{self.state}/audit_high") if b < batch_id]
+        if done:
+            high = self.spark.read.parquet(f"{self.state}/audit_high/batch={done[-1]}")
+        else:
+            high = read_table(self.spark, self.root, "audit_logs").select(
+                F.coalesce(F.max("id"), F.lit(0)).alias("high"))
+        return high.select(F.col("high") + 1).scalar()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -101,14 +105,18 @@ class RequestProcessor:
             f"{self.state}/users/batch={batch_id}")
 
         events = A.account_audit_events(parsed, regs, logins, logouts)
-        first_id = self._audit_high_before(batch_id)
+        first_id = self._next_audit_id(batch_id)
         numbered = number_rows(events, ["created_at", "request_id"], out="id", start=first_id)
+        audit_dir = f"{self.state}/audit/batch={batch_id}"
         numbered.select(
             "id", "user_id", "username", "action",
             F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("long").alias("record_id"),
             F.lit(None).cast("string").alias("old_value"), F.lit(None).cast("string").alias("new_value"),
             "ip_address", "user_agent", "created_at", "description",
-        ).write.mode("overwrite").parquet(f"{self.state}/audit/batch={batch_id}")
+        ).write.mode("overwrite").parquet(audit_dir)
+        written = self.spark.read.parquet(audit_dir)
+        (written.select(F.coalesce(F.max("id"), first_id - 1).alias("high"))
+         .write.mode("overwrite").parquet(f"{self.state}/audit_high/batch={batch_id}"))
 
 
 def routes_message():

@@ -69,6 +69,16 @@ def test_request_processing_stream_is_sequential(spark):
     for g in got_rows:
         rt, s, m, uid, _ = expected[g.request_id]
         assert (g.route, g.success, g.message, g.user_id) == (rt, s, m, uid), g.request_id
+    # Audit rows: one per successful login or registration and per audited logout,
+    # with ids continuing the stored audit log without gaps across batches.
+    by_id = {r["request_id"]: r for r in rows}
+    want_events = sum(1 for rid, (rt, s, *_rest) in expected.items()
+                      if (rt in ("login", "register") and s)
+                      or (rt == "logout" and by_id[rid]["user_id"] not in (None, 0)
+                          and by_id[rid]["username"] not in (None, "", "0")))
+    audit_ids = sorted(r.id for r in spark.read.parquet(os.path.join(state, "audit")).select("id").collect())
+    high = read_table(spark, src, "audit_logs").agg(F.max("id")).first()[0]
+    assert audit_ids == list(range(high + 1, high + 1 + want_events))
 
 
 def test_stream_monthly_totals_equals_batch(spark):
