@@ -69,6 +69,10 @@ class RequestProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        if batch.isEmpty():
+            # Watermark-only batches carry no requests; later batches read the latest
+            # earlier snapshot, so nothing needs writing.
+            return
         # The batch feeds five operators; parse it once and keep it on shared storage.
         parsed = materialize(parse_request_bodies(batch))
         users = self._users_before(batch_id)
@@ -79,7 +83,8 @@ class RequestProcessor:
                         .withColumn("visible_from", F.struct(F.col("created_at").alias("received_at"),
                                                              F.col("request_id")))
                         .drop("request_id"))
-        logins = A.resolve_logins(parsed, users, new_accounts)
+        # Logins feed the outcomes, the users snapshot and the audit rows: compute once.
+        logins = materialize(A.resolve_logins(parsed, users, new_accounts))
         sessions = A.validate_sessions(parsed, users, new_accounts)
         logouts = A.record_logouts(parsed)
         routes = A.classify_requests(parsed).select("request_id", "route")
