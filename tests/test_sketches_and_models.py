@@ -94,8 +94,33 @@ def test_default_risk_is_calibrated(spark):
 
 
 def test_daily_login_names(spark):
+    from duesbook.functions.ledger import utc_date
+    from duesbook.functions.text import strip_white
+
     parsed = parse_requests(read_table(spark, data_root("sf0.01"), "requests"))
     got = {r.day: r for r in N.approx_daily_login_names(parsed).collect()}
-    assert got
-    for day, r in got.items():
-        assert r.attempts >= r.names_est * 0.95
+    a = parsed.filter((F.col("method") == "POST") & (F.col("action") == "login") & F.col("username").isNotNull())
+    exact = (a.groupBy(utc_date("ts").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.count_distinct(F.collate(strip_white(F.col("username")), "UNICODE_CI_AI")).alias("d"))
+             .collect())
+    assert len(exact) == len(got)
+    for r in exact:
+        assert got[r.day].attempts == r.n
+        assert abs(got[r.day].names_est - r.d) <= 0.05 * r.d
+
+
+def test_sample_is_reproducible_and_near_one_percent(spark):
+    from duesbook.operators import accounts as A
+
+    raw = read_table(spark, data_root("sf0.1"), "requests")
+    s1 = N.sample_requests(raw).select("request_id")
+    s2 = N.sample_requests(raw).select("request_id")
+    assert sorted(s1.collect()) == sorted(s2.collect())
+    assert s1.count() == s1.distinct().count()
+    routes = A.classify_requests(parse_requests(raw))
+    sizes = {r.route: r["count"] for r in routes.groupBy("route").count().collect()}
+    sampled = {r.route: r["count"] for r in routes.join(s1, "request_id").groupBy("route").count().collect()}
+    for route, n in sizes.items():
+        if n >= 10_000:
+            assert abs(sampled.get(route, 0) - 0.01 * n) <= 0.15 * 0.01 * n, route

@@ -27,7 +27,8 @@ def _split_copy(spark, src_root, dst_root, table, parts, order):
 
 def _publish(tmp, files, dst_root, table):
     """Make the files visible in arrival order (file streams order files by modification time)."""
-    for i, f in enumerate(files):
+    for f in files:
+        i = int(f.split("-")[1])
         target = os.path.join(dst_root, f"{table}.parquet", f)
         os.link(os.path.join(tmp, f), target)
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
@@ -57,8 +58,11 @@ def test_request_processing_stream_is_sequential(spark):
     src = data_root("sf0.001")
     dst = tempfile.mkdtemp(prefix="run-")
     tmp, files = _split_copy(spark, src, dst, "requests", 3, "received_at")
-    _publish(tmp, files, dst, "requests")
     state, ck = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-") + "/c"
+    # Two files, stop, then the third: the restart resumes from the checkpoint and state.
+    _publish(tmp, files[:2], dst, "requests")
+    request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1, tables_root=src)
+    _publish(tmp, files[2:], dst, "requests")
     got = request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1,
                                               tables_root=src)
     rows = [r.asDict() for r in parse_requests(read_table(spark, src, "requests")).collect()]
@@ -105,3 +109,17 @@ def test_route_volume_counts_every_timely_request(spark):
     late = parsed.filter(F.col("received_at") > F.date_trunc("hour", "ts") + F.expr("INTERVAL 25 HOURS"))
     total = got.agg(F.sum("requests")).first()[0]
     assert total == parsed.count() - late.count()
+
+
+def test_replayed_batch_changes_nothing(spark):
+    src = data_root("sf0.001")
+    state = tempfile.mkdtemp(prefix="run-")
+    proc = request_processor.RequestProcessor(spark, src, state)
+    batch = read_table(spark, src, "requests").dropDuplicates(["request_id"])
+    proc(batch, 0)
+    first = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
+             for d in ("outcomes", "users", "audit")}
+    proc(batch, 0)
+    again = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
+             for d in ("outcomes", "users", "audit")}
+    assert first == again
