@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.fold_key import fold_key
 from duesbook.functions.text import strip_white
-from duesbook.operators.accounts import login_outcomes, route_of
+from duesbook.operators.accounts import accounts_by_folded_name, login_outcomes, route_of
 from duesbook.sources.requests import PARSED_COLUMNS, parse_request_bodies
 from duesbook.sources.tables import read_table
 from duesbook.streaming.runner import latest_per_key, run_available, run_updates, table_stream
-from duesbook.workspace import new_output_dir
+from duesbook.workspace import materialize, new_output_dir
 
 DEDUP_DELAY = "1 hour"
 EVENT_DELAY = "26 hours"
@@ -68,7 +68,9 @@ def request_volume(spark: SparkSession, typed_dir: str, out_dir: str, checkpoint
 def _login_attempts(spark: SparkSession, typed_dir: str, users: DataFrame) -> DataFrame:
     s = _windowed(_typed_stream(spark, typed_dir))
     s = s.filter((F.col("method") == "POST") & (F.col("action") == "login"))
-    return login_outcomes(s, users)
+    # The account lookup is aggregated and checkpointed once, not per micro-batch.
+    by_name = materialize(accounts_by_folded_name(users))
+    return login_outcomes(s, users, accounts_by_name=by_name)
 
 
 def login_failures(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
