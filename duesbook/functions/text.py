@@ -81,3 +81,23 @@ def js_trim(c) -> Column:
 def utf16_length(c) -> Column:
     """Length in UTF-16 code units (what a browser form counts)."""
     return (F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2).cast("int")
+
+
+def cleanse_nested(c, data_type):
+    """Cleanse every string inside a column of ``data_type``: strings directly, array
+    elements and map values recursively (map keys are left alone), struct fields by name."""
+    from pyspark.sql import types as T
+
+    col = _col(c)
+    if isinstance(data_type, T.StringType):
+        return cleanse_text(col)
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(col, lambda x: cleanse_nested(x, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(col, lambda k, v: cleanse_nested(v, data_type.valueType))
+    if isinstance(data_type, T.StructType):
+        out = col
+        for f in data_type.fields:
+            out = out.withField(f.name, cleanse_nested(col.getField(f.name), f.dataType))
+        return F.when(col.isNotNull(), out)
+    return col

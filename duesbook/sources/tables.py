@@ -208,3 +208,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], ALL_TABLES[name].schema)
+
+
+def create_tables(spark: SparkSession, root: str, names=None) -> None:
+    """Create each ledger table that does not exist yet, empty with its declared schema.
+
+    Existing tables are never touched (save mode ``ignore``).
+    """
+    for name in names or LEDGER_TABLES:
+        empty_table(spark, name).write.mode("ignore").parquet(table_path(root, name))
