@@ -64,11 +64,15 @@ def fit_default_risk(contributions: DataFrame, users: DataFrame):
         F.struct(F.lit(1.0).alias("label"), F.col("overdue").cast("double").alias("w")),
         F.struct(F.lit(0.0).alias("label"), (F.col("labeled") - F.col("overdue")).cast("double").alias("w"))
     )).alias("lw")).select("*", "lw.label", "lw.w").drop("lw").filter(F.col("w") > 0))
+    from duesbook.workspace import materialize
+
+    # One row per (member, label): small, and read once per optimizer iteration.
+    train = materialize(train)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                           regParam=0.0, maxIter=200, tol=1e-10, standardization=False),
+                           regParam=0.0, maxIter=30, tol=1e-6, standardization=False),
     ])
     return pipe.fit(train), feats
 
