@@ -180,7 +180,7 @@ def monthly_totals(contributions: DataFrame, penalties: DataFrame, expenses: Dat
         sum_if(k == "e").alias("total_expenses"),
         sum_if(k == "p").alias("total_penalties"),
     )
-    return _label(agg.select(F.lit(month).alias("month"), "*"))
+    return label_balance(agg.select(F.lit(month).alias("month"), "*"))
 
 
 def monthly_totals_all_months(contributions: DataFrame, penalties: DataFrame,
@@ -193,10 +193,11 @@ def monthly_totals_all_months(contributions: DataFrame, penalties: DataFrame,
            .agg(sum_if((k == "d") & paid).alias("total_contributions"),
                 sum_if((k == "e") & paid).alias("total_expenses"),
                 sum_if((k == "p") & paid).alias("total_penalties")))
-    return _label(agg)
+    return label_balance(agg)
 
 
-def _label(df: DataFrame) -> DataFrame:
+def label_balance(df: DataFrame) -> DataFrame:
+    """Add net_balance (dues + penalties - expenses) and its Surplus/Deficit/Balanced label."""
     net = money(F.col("total_contributions") + F.col("total_penalties") - F.col("total_expenses"))
     return (df.withColumn("net_balance", net)
             .withColumn("financial_status",

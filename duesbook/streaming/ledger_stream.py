@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import norm_enum
 from duesbook.operators.prep import sum_if
-from duesbook.operators.reports import _label
+from duesbook.operators.reports import label_balance
 from duesbook.streaming.runner import run_available, table_stream
 from duesbook.workspace import new_output_dir
 
@@ -63,7 +63,7 @@ def monthly_totals_stream(spark: SparkSession, rows_dir: str, out_dir: str, chec
                   .option("checkpointLocation", checkpoint).foreachBatch(write_snapshot))
     snaps = spark.read.parquet(out_dir)
     latest = snaps.filter(F.col("batch") == snaps.select(F.max("batch")).scalar()).drop("batch")
-    return _label(latest)
+    return label_balance(latest)
 
 
 def stream_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
