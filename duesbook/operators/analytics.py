@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import month_index, norm_enum, utc_date, valid_month
 from duesbook.functions.text import strip_white
-from duesbook.operators.prep import DEC, distinct_by, ledger_rows, money, sum_if
+from duesbook.operators.prep import DEC, distinct_by, drop_copies, ledger_rows, money, sum_if
 
 
 def expenses_by_category(expenses: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def top_contributors(contributions: DataFrame, n: int = 100) -> DataFrame:
 
 def penalty_type_summary(penalties: DataFrame) -> DataFrame:
     """Count and amount of penalties per (kind, status), both normalized."""
-    p = distinct_by(penalties.select("id", "penalty_type", "status", "amount"))
+    p = drop_copies(penalties.select("id", "penalty_type", "status", "amount"))
     return (p.groupBy(F.lower(strip_white(F.col("penalty_type"))).alias("penalty_type"),
                       F.lower(strip_white(F.col("status"))).alias("status"))
             .agg(F.count(F.lit(1)).alias("penalty_count"), money(F.sum("amount")).alias("amount")))
@@ -91,8 +91,8 @@ def payment_method_mix(contributions: DataFrame, penalties: DataFrame,
         return df.select(F.lit(kind).alias("kind"), "id", "month_year", "payment_method",
                          F.col("amount").cast("decimal(12,2)").alias("amount"), "status")
 
-    u = distinct_by(pick(contributions, "d").unionByName(pick(penalties, "p"))
-                    .unionByName(pick(expenses, "e")), ["kind", "id"])
+    u = drop_copies(pick(contributions, "d").unionByName(pick(penalties, "p"))
+                   .unionByName(pick(expenses, "e")))
     u = u.filter(norm_enum("status") == "paid")
     k = F.col("kind")
     return (u.groupBy(F.rtrim("month_year").alias("month_year"),
@@ -133,7 +133,7 @@ def member_statement(users: DataFrame, contributions: DataFrame, penalties: Data
     def pick(df: DataFrame, kind: str) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), "id", "month_year", "member_id", "amount", "status")
 
-    u = distinct_by(pick(contributions, "d").unionByName(pick(penalties, "p")), ["kind", "id"])
+    u = drop_copies(pick(contributions, "d").unionByName(pick(penalties, "p")))
     u = u.withColumns({"month_year": F.rtrim("month_year"), "status": norm_enum("status")})
     u = u.join(users.select(F.col("id").alias("member_id")), "member_id", "left_semi")
     k, s = F.col("kind"), F.col("status")
@@ -176,7 +176,7 @@ def inactive_accounts_with_open_items(users: DataFrame, contributions: DataFrame
     def pick(df: DataFrame, kind: str) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), "id", "member_id", "amount", "status")
 
-    u = distinct_by(pick(contributions, "d").unionByName(pick(penalties, "p")), ["kind", "id"])
+    u = drop_copies(pick(contributions, "d").unionByName(pick(penalties, "p")))
     s = norm_enum("status")
     k = F.col("kind")
     open_d = (k == "d") & s.isin("pending", "partial", "overdue")
@@ -202,7 +202,7 @@ def backup_health(backups: DataFrame) -> DataFrame:
 
 def late_requests(requests: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Requests received more than ``threshold_seconds`` after they were sent."""
-    r = distinct_by(requests.select("request_id", "ts", "received_at"), "request_id")
+    r = drop_copies(requests.select("request_id", "ts", "received_at"))
     delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
     return (r.filter(delay_us > F.lit(threshold_seconds * 1_000_000))
             .select("request_id", "ts", "received_at",
@@ -223,7 +223,7 @@ def heavy_hitter_sources(requests: DataFrame, top: int = 10, min_share: float =
     """Addresses with the most requests (at most ``top``), each with at least
     ``min_share`` of all requests.  Counts come from a partial aggregate per task,
     so memory per task is bounded by the distinct addresses it sees."""
-    r = distinct_by(requests.select("request_id", "ip_address"), "request_id")
+    r = drop_copies(requests.select("request_id", "ip_address"))
     n = r.select(F.count(F.lit(1))).scalar()
     counts = (r.filter(F.col("ip_address").isNotNull()).groupBy("ip_address")
               .agg(F.count(F.lit(1)).alias("c")))
@@ -245,7 +245,7 @@ def approx_distinct_members_per_month(contributions: DataFrame, rsd: float = 0.0
 def approx_dues_quantiles(contributions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of dues amounts per month from a quantile sketch
     (rank error at most n/accuracy)."""
-    d = distinct_by(contributions.select("id", "month_year", "amount"))
+    d = drop_copies(contributions.select("id", "month_year", "amount"))
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return (d.groupBy(F.rtrim("month_year").alias("month_year"))
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import month_index, norm_enum, utc_date, valid_month
 from duesbook.functions.text import strip_white
-from duesbook.operators.prep import distinct_by, money
+from duesbook.operators.prep import drop_copies, money
 
 RISK_FEATURES = ["log_rows", "mean_amount", "share_pending", "share_partial", "late_pay_share",
                  "is_active", "tenure_months"]
@@ -20,7 +20,7 @@ def member_risk_features(contributions: DataFrame, users: DataFrame) -> DataFram
     shares of pending and partial entries, how often payment came after the
     month, activity and tenure.
     """
-    d = distinct_by(contributions.select("id", "month_year", "member_id", "amount", "status",
+    d = drop_copies(contributions.select("id", "month_year", "member_id", "amount", "status",
                                          "payment_date"))
     s = norm_enum("status")
     late = (F.col("payment_date").isNotNull() & valid_month(F.rtrim("month_year"))
@@ -88,7 +88,7 @@ def expense_forecast(expenses: DataFrame, window_months: int = 6) -> DataFrame:
     """Next month's paid spending per category: an exponentially weighted mean of the
     category's monthly paid totals over its last ``window_months`` calendar months
     (months without spending count as zero), with the history used."""
-    e = distinct_by(expenses.select("id", "month_year", "category", "amount", "status"))
+    e = drop_copies(expenses.select("id", "month_year", "category", "amount", "status"))
     e = e.filter((norm_enum("status") == "paid") & valid_month(F.rtrim("month_year")))
     monthly = (e.groupBy(F.lower(strip_white(F.col("category"))).alias("category"),
                          month_index(F.rtrim("month_year")).alias("mi"))

@@ -15,10 +15,24 @@ from duesbook.functions.ledger import month_key, norm_enum
 
 
 def distinct_by(df: DataFrame, key: str | list[str] = "id") -> DataFrame:
-    """One row per key. Rows sharing a key are copies, so which one survives does not matter."""
+    """One row per key. Rows sharing a key are copies, so which one survives does not matter.
+
+    Use on wide rows: the shuffle is keyed on ``key`` alone.
+    """
     return df.dropDuplicates([key] if isinstance(key, str) else key)
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per group of exact copies, on a narrow projection that includes the key.
+
+    Rows that share an id are exact copies of each other, so a whole-row distinct
+    keeps one row per id.  It runs as a hash aggregate on all columns, whereas a
+    keyed ``dropDuplicates`` keeps the other columns with ``first()``, which falls
+    back to a sort aggregate for string columns.
+    """
+    return df.distinct()
+
+
 def month_filter(month: str, c: str = "month_year") -> Column:
     """Rows of one month, trailing spaces ignored.
 
@@ -38,7 +52,7 @@ def ledger_rows(df: DataFrame, columns: list[str], month: str | None = None) ->
     out = df
     if month is not None:
         out = out.filter(month_filter(month))
-    out = distinct_by(out.select(*columns))
+    out = drop_copies(out.select(*columns))
     repl = {}
     if "month_year" in columns:
         repl["month_year"] = month_key("month_year")

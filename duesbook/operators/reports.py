@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import month_key, norm_enum
-from duesbook.operators.prep import DEC, distinct_by, ledger_rows, money, month_filter, sum_if
+from duesbook.operators.prep import DEC, drop_copies, ledger_rows, money, month_filter, sum_if
 
 _FACT_COLS = ["id", "month_year", "member_id", "amount", "status"]
 
@@ -41,7 +41,7 @@ def _tagged_facts(contributions: DataFrame, penalties: DataFrame, expenses: Data
     u = (pick(contributions, "d", True)
          .unionByName(pick(penalties, "p", True))
          .unionByName(pick(expenses, "e", False)))
-    u = distinct_by(u, ["kind", "id"])
+    u = drop_copies(u)
     return u.withColumns({"month_year": F.rtrim("month_year"), "status": norm_enum("status")})
 
 
@@ -146,7 +146,7 @@ def monthly_report(users: DataFrame, contributions: DataFrame, penalties: DataFr
     if month is not None:
         dues = dues.filter(month_filter(month))
     # Status and payment date are returned as stored, so only the month is normalized.
-    d = (distinct_by(dues.select("id", "month_year", "member_id", "amount", "status",
+    d = (drop_copies(dues.select("id", "month_year", "member_id", "amount", "status",
                                  "payment_date"))
          .withColumn("month_year", month_key("month_year")))
     p = (ledger_rows(penalties, ["id", "month_year", "member_id", "amount"], month)
