@@ -58,11 +58,11 @@ def _name_intervals(users: DataFrame, applied: DataFrame) -> DataFrame:
     Rows: (holder, key, start, stop) with start/stop as (changed_at, change_id)
     order structs; NULL start is the beginning of time, NULL stop the end.
     """
-    from pyspark.sql import Window
+    from duesbook.operators.ordered import next_row
 
-    w = Window.partitionBy("user_id").orderBy("o")
-    edits = applied.select("user_id", "o", fold(F.col("username")).alias("key"))
-    edits = edits.withColumn("stop", F.lead("o").over(w))
+    edits = applied.select("user_id", "o", "changed_at", "change_id", fold(F.col("username")).alias("key"))
+    edits = (next_row(edits, "user_id", "changed_at", "change_id", ["o"], "_next")
+             .withColumn("stop", F.col("_next.o")).drop("_next"))
     first = edits.groupBy("user_id").agg(F.min("o").alias("first_o"))
     originals = (users.select(F.col("id").alias("user_id"), fold(F.col("username")).alias("key"))
                  .join(first, "user_id", "left")
@@ -127,12 +127,12 @@ def _snapshot(username: Column, role: Column, is_active: Column) -> Column:
 
 def user_change_audit(users: DataFrame, applied: DataFrame) -> DataFrame:
     """Audit rows for applied edits that change username (folded), role or active flag."""
-    from pyspark.sql import Window
+    from duesbook.operators.ordered import previous_row
 
-    w = Window.partitionBy("user_id").orderBy("o")
     e = applied.select("change_id", "user_id", "o", "changed_at", "username", "role", "is_active")
-    prev = [F.lag(c).over(w).alias(f"prev_{c}") for c in ("username", "role", "is_active")]
-    e = e.select("*", F.lag("o").over(w).alias("prev_o"), *prev)
+    e = previous_row(e, "user_id", "changed_at", "change_id", ["o", "username", "role", "is_active"], "_p")
+    e = e.select("*", *[F.col(f"_p.{c}").alias(f"prev_{c}") for c in ("o", "username", "role", "is_active")]
+                 ).drop("_p")
     orig = users.select(F.col("id").alias("user_id"), F.col("username").alias("o_username"),
                         F.col("role").alias("o_role"), F.col("is_active").alias("o_is_active"))
     e = e.join(orig, "user_id")
