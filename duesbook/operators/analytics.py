@@ -224,9 +224,11 @@ def heavy_hitter_sources(requests: DataFrame, top: int = 10, min_share: float =
     ``min_share`` of all requests.  Counts come from a partial aggregate per task,
     so memory per task is bounded by the distinct addresses it sees."""
     r = drop_copies(requests.select("request_id", "ip_address"))
-    n = r.select(F.count(F.lit(1))).scalar()
-    counts = (r.filter(F.col("ip_address").isNotNull()).groupBy("ip_address")
-              .agg(F.count(F.lit(1)).alias("c")))
+    # One aggregate serves both the per-address counts and the total (the NULL-address
+    # group included), so the raw rows are shuffled once.
+    per_ip = r.groupBy("ip_address").agg(F.count(F.lit(1)).alias("c"))
+    n = per_ip.select(F.sum("c")).scalar()
+    counts = per_ip.filter(F.col("ip_address").isNotNull())
     return (counts.filter(F.col("c") >= F.lit(min_share) * n)
             .orderBy(F.desc("c"), "ip_address").limit(top)
             .select("ip_address", F.col("c").cast("double").alias("requests_est")))
