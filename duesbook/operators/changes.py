@@ -202,3 +202,50 @@ def deletion_counts(flagged: dict[str, DataFrame]) -> DataFrame:
                        for c in ("removed_rows", "nullified_rows", "remaining_rows")])
              for name, df in flagged.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def audit_user_changes(before: DataFrame, after: DataFrame, now: Column | None = None) -> DataFrame:
+    """Audit rows for accounts whose username (folded), role or active flag differs
+    between two snapshots, with JSON snapshots of the three fields before and after.
+    Inserted and deleted accounts are not audited (inner join on id)."""
+    now = F.current_timestamp() if now is None else now
+    b = before.select("id", *[F.col(c).alias(f"b_{c}") for c in ("username", "role", "is_active")])
+    a = after.select("id", "username", "role", "is_active")
+    j = b.join(a, "id")
+    changed = ((fold(F.col("b_username")) != fold(F.col("username")))
+               | (norm_enum(F.col("b_role")) != norm_enum(F.col("role")))
+               | (F.col("b_is_active") != F.col("is_active")))
+    return (j.filter(F.coalesce(changed, F.lit(True)))
+            .select(F.col("id").alias("user_id"), "username", F.lit("UPDATE").alias("action"),
+                    F.lit("users").alias("table_name"), F.col("id").alias("record_id"),
+                    _snapshot(F.col("b_username"), F.col("b_role"), F.col("b_is_active")).alias("old_value"),
+                    _snapshot(F.col("username"), F.col("role"), F.col("is_active")).alias("new_value"),
+                    now.alias("created_at")))
+
+
+def update_users(users: DataFrame, changes: DataFrame, now: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Keyed account update as the account-update trigger does it: every matched account
+    is stamped, changed or not; returns (new users snapshot, audit rows)."""
+    now = F.current_timestamp() if now is None else now
+    after = update_rows(users, changes, key="id", now=now, always_stamp=True)
+    return after, audit_user_changes(users, after, now)
+
+
+def cascade_delete(tables: dict[str, DataFrame], user_ids: DataFrame) -> dict[str, DataFrame]:
+    """Remove the accounts in ``user_ids`` (column ``_gone``) and the rows they own."""
+    flagged = delete_accounts(tables, user_ids)
+    return {n: df.filter(~F.col("_removed")).drop("_removed", "_nullified") for n, df in flagged.items()}
+
+
+def nullify_references(tables: dict[str, DataFrame], user_ids: DataFrame) -> dict[str, DataFrame]:
+    """Clear created_by / verified_by values that name the accounts in ``user_ids``,
+    leaving every row in place (use with :func:`cascade_delete`)."""
+    g = user_ids.withColumn("_hit", F.lit(True))
+    out = {}
+    for name, df in tables.items():
+        cols = df.columns
+        for ref in SET_NULL.get(name, []):
+            df = (df.join(g.withColumnRenamed("_gone", ref).withColumnRenamed("_hit", "_h"), ref, "left")
+                  .withColumn(ref, F.when(F.col("_h").isNull(), F.col(ref))).drop("_h"))
+        out[name] = df.select(*cols)
+    return out

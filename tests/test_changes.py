@@ -67,3 +67,32 @@ def test_update_stamps_only_real_changes(spark):
     assert out[1].updated_at is None                        # nothing changed
     assert out[2].status == "paid" and out[2].updated_at == stamp
     assert out[3].payment_date is None and out[3].updated_at == stamp   # a value cleared to NULL
+
+
+def test_trigger_style_user_update_and_audit(spark):
+    from duesbook.sources.tables import USERS
+
+    users = _frame(spark, USERS, [(2, "ana", "member", True, "a@x"), (3, "ben", "member", True, "b@x"),
+                                  (4, "cy", "member", True, "c@x")],
+                   ["id", "username", "role", "is_active", "email"])
+    changes = spark.createDataFrame([(2, "Ana", "member", True, "a@x"),      # case only
+                                     (3, "ben", "member", True, None),        # email cleared
+                                     (4, "cy", "admin", True, "c@x")],        # role change
+                                    "id long, username string, role string, is_active boolean, email string")
+    stamp = dt.datetime(2026, 2, 1)
+    after, audit = X.update_users(users, changes, F.lit(stamp))
+    assert {r.id: r.updated_at for r in after.collect()} == {2: stamp, 3: stamp, 4: stamp}
+    rows = audit.collect()
+    assert [(r.user_id, json.loads(r.old_value)["role"], json.loads(r.new_value)["role"]) for r in rows] == [
+        (4, "member", "admin")]
+
+
+def test_cascade_and_nullify_leave_no_references(spark):
+    from duesbook.operators import integrity as I
+
+    root = data_root("sf0.01")
+    tables = {n: read_table(spark, root, n) for n in X.DELETION_TABLES}
+    gone = X.deleted_accounts(read_table(spark, root, "user_deletions"), tables["users"])
+    after = X.nullify_references(X.cascade_delete(tables, gone), gone)
+    ids = [r._gone for r in gone.collect()]
+    assert I.check_foreign_keys(after).filter(F.col("missing_id").isin(*ids)).count() == 0
