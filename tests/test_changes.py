@@ -96,3 +96,18 @@ def test_cascade_and_nullify_leave_no_references(spark):
     after = X.nullify_references(X.cascade_delete(tables, gone), gone)
     ids = [r._gone for r in gone.collect()]
     assert I.check_foreign_keys(after).filter(F.col("missing_id").isin(*ids)).count() == 0
+
+
+def test_enum_canonicalization_stamps_only_changed_rows(spark):
+    from duesbook.plans import change_jobs
+
+    root = data_root("odd")
+    out = change_jobs.update_rows_changed_only(spark, root)
+    raw = read_table(spark, root, "monthly_contributions").dropDuplicates(["id"])
+    j = out.alias("o").join(raw.alias("r"), "id")
+    changed = (~F.col("r.status").eqNullSafe(F.lower(F.rtrim("r.status")))
+               | ~F.col("r.payment_method").eqNullSafe(F.lower(F.rtrim("r.payment_method"))))
+    stamped = F.col("o.updated_at") == F.lit(change_jobs.MAINTENANCE_TIME)
+    bad = j.filter((changed & ~stamped) | (~changed & ~F.col("o.updated_at").eqNullSafe(F.col("r.updated_at"))))
+    assert out.count() == raw.count() and bad.count() == 0
+    assert j.filter(changed).count() > 0
