@@ -123,3 +123,35 @@ def test_replayed_batch_changes_nothing(spark):
     again = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
              for d in ("outcomes", "users", "audit")}
     assert first == again
+
+
+def test_same_batch_registration_is_visible_only_afterwards(spark):
+    import json as _json
+
+    from duesbook.sources.tables import REQUESTS
+
+    src = data_root("sf0.001")
+    high = read_table(spark, src, "users").agg(F.max("id")).first()[0]
+    t0 = __import__("datetime").datetime(2030, 1, 1, 12, 0, 0)
+    sec = __import__("datetime").timedelta(seconds=1)
+
+    def req(i, body, ok=None, hash_=None):
+        ts = t0 + i * sec
+        return (i, ts, ts, "POST", None, _json.dumps(body), hash_, ok, "10.9.9.9", "test-agent")
+
+    # Made-up requests for the test: a login before the account exists, the
+    # registration, then a login and a session check that must see it.
+    rows = [req(1, {"action": "login", "username": "zed_q", "password": "secret99"}, ok=True),
+            req(2, {"action": "register", "username": "zed_q", "password": "secret99",
+                    "full_name": "Zed Q"}, hash_="hash-for-test"),
+            req(3, {"action": "login", "username": "ZED_Q ", "password": "secret99"}, ok=True),
+            req(4, {"action": "validate", "user_id": high + 1, "username": "zed_q"})]
+    batch = spark.createDataFrame(rows, REQUESTS.schema)
+    state = tempfile.mkdtemp(prefix="run-")
+    request_processor.RequestProcessor(spark, src, state)(batch, 0)
+    got = {r.request_id: (r.success, r.message, r.user_id)
+           for r in spark.read.parquet(os.path.join(state, "outcomes", "batch=0")).collect()}
+    assert got == {1: (False, "Invalid username or password", None),
+                   2: (True, "Registration successful! You can now login.", high + 1),
+                   3: (True, "Login successful", high + 1),
+                   4: (True, None, high + 1)}
