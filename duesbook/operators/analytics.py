@@ -7,12 +7,12 @@ run only over already-aggregated rows whose count is bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import month_index, norm_enum, utc_date, valid_month
 from duesbook.functions.text import strip_white
-from duesbook.operators.prep import DEC, distinct_by, drop_copies, ledger_rows, money, sum_if
+from duesbook.operators.prep import distinct_by, drop_copies, ledger_rows, money, sum_if
 
 
 def expenses_by_category(expenses: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@ batch and streaming jobs.  Deliberately plain Python: one request after another.
 
 from __future__ import annotations
 
-import html
 
 from duesbook.functions.fold_key import fold_text
 
