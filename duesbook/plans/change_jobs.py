@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import norm_enum
 from duesbook.operators import changes as X
+from duesbook.operators.inserts import as_audit_rows, number_audit_events
 from duesbook.sources.tables import read_table
 from duesbook.workspace import new_output_dir
 
@@ -31,7 +32,10 @@ def _applied_edits(spark: SparkSession, root: str):
 def apply_user_updates(spark: SparkSession, root: str) -> DataFrame:
     """Apply queued account edits in order; write the users snapshot and the change audit."""
     users, applied = _applied_edits(spark, root)
-    _write_read(spark, X.user_change_audit(users, applied), "user_change_audit")
+    changes = X.user_change_audit(users, applied)
+    numbered = number_audit_events(read_table(spark, root, "audit_logs"), changes,
+                                   order_by=["created_at", "change_id"])
+    as_audit_rows(numbered).write.mode("append").parquet(new_output_dir(spark, "audit_logs"))
     return _write_read(spark, X.apply_user_updates(users, applied), "users")
 
 
