@@ -11,7 +11,8 @@ Windows are tumbling UTC hours of ``ts``.  A row is late, and ignored, when it
 was received more than one day after its window ended; that rule is applied per
 row, so results do not depend on batching.  The event-time watermark on ``ts``
 is 26 hours, which keeps every row the rule accepts (the log arrives in
-``received_at`` order) while letting Spark drop the state of finished windows.
+``received_at`` order) while letting Spark finalize windows: they are emitted in
+append mode, once each, when the watermark passes them, and their state is dropped.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from duesbook.functions.text import strip_white
 from duesbook.operators.accounts import accounts_by_folded_name, login_outcomes, route_of
 from duesbook.sources.requests import PARSED_COLUMNS, parse_request_bodies
 from duesbook.sources.tables import read_table
-from duesbook.streaming.runner import latest_per_key, run_available, run_updates, table_stream
+from duesbook.streaming.runner import run_append, run_available, table_stream
 from duesbook.workspace import materialize, new_output_dir
 
 DEDUP_DELAY = "1 hour"
@@ -51,47 +52,83 @@ def _typed_stream(spark: SparkSession, typed_dir: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(typed_dir)
 
 
-def _windowed(stream: DataFrame) -> DataFrame:
-    s = stream.withWatermark("ts", EVENT_DELAY).withColumn("window", F.window("ts", "1 hour"))
+def _windowed(rows: DataFrame) -> DataFrame:
+    """Hourly windows of ``ts`` with the lateness rule applied per row (works on a
+    stream, where it also sets the event-time watermark, and on a batch)."""
+    s = rows.withWatermark("ts", EVENT_DELAY).withColumn("window", F.window("ts", "1 hour"))
     return s.filter(F.col("received_at") <= F.col("window.end") + F.expr(f"INTERVAL {LATENESS}"))
 
 
-def request_volume(spark: SparkSession, typed_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
-    s = _windowed(_typed_stream(spark, typed_dir))
-    agg = (s.groupBy("window", route_of(F.col("method"), F.col("action")).alias("route"))
-           .agg(F.count(F.lit(1)).alias("requests")))
-    run_updates(agg, out_dir, checkpoint)
-    return (latest_per_key(spark, out_dir, ["window", "route"])
-            .select(F.col("window.start").alias("window_start"), "route", "requests"))
+def _route_counts(rows: DataFrame) -> DataFrame:
+    return (_windowed(rows)
+            .groupBy("window", route_of(F.col("method"), F.col("action")).alias("route"))
+            .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def _login_attempts(spark: SparkSession, typed_dir: str, users: DataFrame) -> DataFrame:
-    s = _windowed(_typed_stream(spark, typed_dir))
-    s = s.filter((F.col("method") == "POST") & (F.col("action") == "login"))
-    # The account lookup is aggregated and checkpointed once, not per micro-batch.
-    by_name = materialize(accounts_by_folded_name(users))
-    return login_outcomes(s, users, accounts_by_name=by_name)
+def _login_attempts(rows: DataFrame, by_name: DataFrame) -> DataFrame:
+    s = _windowed(rows).filter((F.col("method") == "POST") & (F.col("action") == "login"))
+    return login_outcomes(s, None, accounts_by_name=by_name)
+
+
+def _failure_counts(rows: DataFrame, by_name: DataFrame) -> DataFrame:
+    return (_login_attempts(rows, by_name).groupBy("window", "ip_address")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count(F.when(~F.col("success"), 1)).alias("failures")))
+
+
+def _failed_names(rows: DataFrame, by_name: DataFrame) -> DataFrame:
+    s = _login_attempts(rows, by_name).filter(~F.col("success"))
+    s = s.withColumn("name_key", fold_key(strip_white(F.col("username"))))
+    return s.groupBy("window", "ip_address", "name_key").agg(F.count(F.lit(1)).alias("failures"))
+
+
+def _closed_then_open(spark: SparkSession, typed_dir: str, build, keys: list[str], out_dir: str,
+                      checkpoint: str, on_closed=None) -> DataFrame:
+    """Run ``build`` over the typed stream in append mode, so each window is written
+    once, when the watermark has passed it; then complete the windows that are still
+    open because the input ran out.
+
+    Open windows are recomputed in batch from the rows of the last hour before the
+    final watermark onward, which bounds that work by the watermark delay rather
+    than by the history.  ``on_closed(rows, batch_id)`` sees each batch of closed
+    windows as it is emitted (and, with batch id -1, the windows completed at the end).
+    """
+    closed_dir = f"{out_dir}/closed"
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{closed_dir}/batch={batch_id}")
+        if on_closed is not None:
+            on_closed(spark.read.parquet(f"{closed_dir}/batch={batch_id}"), batch_id)
+
+    watermark = run_append(build(_typed_stream(spark, typed_dir)), checkpoint, emit)
+    rows = spark.read.parquet(typed_dir)
+    if watermark is not None:
+        rows = rows.filter(F.col("ts") >= F.lit(watermark) - F.expr("INTERVAL 1 HOUR"))
+    pending = build(rows)
+    if _batches_written(spark, closed_dir):
+        closed = spark.read.parquet(closed_dir).drop("batch")
+        pending = pending.join(closed.select(*keys), keys, "left_anti")
+    else:
+        closed = None
+    pending.write.mode("overwrite").parquet(f"{out_dir}/completed")
+    completed = spark.read.parquet(f"{out_dir}/completed")
+    if on_closed is not None:
+        on_closed(completed, -1)
+    return completed if closed is None else closed.unionByName(completed)
+
+
+def request_volume(spark: SparkSession, typed_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+    got = _closed_then_open(spark, typed_dir, _route_counts, ["window", "route"], out_dir, checkpoint)
+    return got.select(F.col("window.start").alias("window_start"), "route", "requests")
 
 
 def login_failures(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
                    checkpoint: str) -> DataFrame:
-    s = _login_attempts(spark, typed_dir, users)
-    agg = (s.groupBy("window", "ip_address")
-           .agg(F.count(F.lit(1)).alias("attempts"),
-                F.count(F.when(~F.col("success"), 1)).alias("failures")))
-    run_updates(agg, out_dir, checkpoint)
-    return (latest_per_key(spark, out_dir, ["window", "ip_address"])
-            .select(F.col("window.start").alias("window_start"), "ip_address", "attempts", "failures"))
-
-
-def failed_names(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
-                 checkpoint: str) -> DataFrame:
-    """Failed logins per (window, source, folded name), maintained by the stream."""
-    s = _login_attempts(spark, typed_dir, users).filter(~F.col("success"))
-    s = s.withColumn("name_key", fold_key(strip_white(F.col("username"))))
-    agg = s.groupBy("window", "ip_address", "name_key").agg(F.count(F.lit(1)).alias("failures"))
-    run_updates(agg, out_dir, checkpoint)
-    return latest_per_key(spark, out_dir, ["window", "ip_address", "name_key"])
+    # The account lookup is aggregated and checkpointed once, not per micro-batch.
+    by_name = materialize(accounts_by_folded_name(users))
+    got = _closed_then_open(spark, typed_dir, lambda r: _failure_counts(r, by_name),
+                            ["window", "ip_address"], out_dir, checkpoint)
+    return got.select(F.col("window.start").alias("window_start"), "ip_address", "attempts", "failures")
 
 
 def alerts_from_failed_names(per_name: DataFrame, threshold: int = MAX_LOGIN_ATTEMPTS) -> DataFrame:
@@ -103,6 +140,27 @@ def alerts_from_failed_names(per_name: DataFrame, threshold: int = MAX_LOGIN_ATT
             .select(F.col("window.start").alias("window_start"), "ip_address", "failures", "accounts"))
 
 
+def login_alerts(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
+                 checkpoint: str, alerts_dir: str) -> DataFrame:
+    """Alerts are written to ``alerts_dir`` as their windows close (all failed names of a
+    window close together, so each batch of closed rows holds whole windows)."""
+    by_name = materialize(accounts_by_folded_name(users))
+
+    def write_alerts(closed: DataFrame, batch_id: int) -> None:
+        alerts_from_failed_names(closed).write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+
+    _closed_then_open(spark, typed_dir, lambda r: _failed_names(r, by_name),
+                      ["window", "ip_address", "name_key"], out_dir, checkpoint, on_closed=write_alerts)
+    return (spark.read.parquet(alerts_dir)
+            .select("window_start", "ip_address", "failures", "accounts"))
+
+
+def _batches_written(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 # Jobs: (spark, data_root) -> DataFrame, each a fresh, self-contained run.
 
 def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -134,9 +192,7 @@ def login_failures_by_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suspicious_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Sources with at least five failed logins in an hour; alerts written to a table."""
+    """Sources with at least five failed logins in an hour; alerts written as windows close."""
     out, ck = _fresh(spark, "failed_login_names")
-    per_name = failed_names(spark, _ingest(spark, root), read_table(spark, root, "users"), out, ck)
-    alerts_dir = new_output_dir(spark, "login_alerts")
-    alerts_from_failed_names(per_name).write.parquet(alerts_dir)
-    return spark.read.parquet(alerts_dir)
+    return login_alerts(spark, _ingest(spark, root), read_table(spark, root, "users"), out, ck,
+                        new_output_dir(spark, "login_alerts"))

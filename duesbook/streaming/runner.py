@@ -2,15 +2,15 @@
 
 Jobs here run as ``availableNow`` micro-batch streams: each run processes every
 file that arrived since the last run and stops, resuming from its checkpoint.
-Aggregations run in update mode; every micro-batch writes the rows it changed
-to its own folder (``batch=<id>``, overwritten on a replay of the same batch, so
-a replay changes nothing), and the current result is the latest row per key.
+Windowed aggregations run in append mode: a window is delivered once, after the
+watermark has passed it, and each micro-batch writes to its own folder
+(``batch=<id>``, overwritten on a replay of the same batch, so a replay changes
+nothing).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.sources.tables import ALL_TABLES, table_path
 
@@ -46,19 +46,20 @@ def run_available(query_builder) -> None:
         raise q.exception()
 
 
-def run_updates(df: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run an aggregation in update mode, one folder of changed rows per micro-batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+def run_append(df: DataFrame, checkpoint: str, on_batch) -> object:
+    """Run a windowed aggregation in append mode (each window delivered once, after the
+    watermark passes it) through ``on_batch(rows, batch_id)``; returns the event-time
+    watermark the last micro-batch ran with (a timestamp), or None without data."""
+    import datetime as dt
 
-    run_available(df.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(write_batch))
-
-
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Current result of an update-mode run: the row from the latest batch per key."""
-    rows = spark.read.parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return (rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .drop("_r", "batch"))
+    q = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+         .foreachBatch(on_batch).trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    marks = [p.get("eventTime", {}).get("watermark") for p in q.recentProgress]
+    marks = [m for m in marks if m]
+    if not marks:
+        return None
+    latest = max(marks)
+    return dt.datetime.strptime(latest, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
