@@ -107,3 +107,14 @@ def test_name_order_ignores_case_and_accents(spark):
     pens = _frame(spark, PENALTIES, [], ["id"])
     names = [r.full_name for r in R.monthly_report(users, dues, pens, "2024-01").collect()]
     assert names == ["ana", "José", "Zed"]
+
+
+def test_user_directory_newest_first_nulls_last(spark):
+    t = dt.datetime
+    users = _frame(spark, USERS, [(1, "a", "A", t(2024, 1, 1)), (2, "b", "B", None), (3, "c", "C", t(2025, 1, 1)),
+                                  (4, "d", "D", t(2023, 6, 1))],
+                   ["id", "username", "full_name", "created_at"])
+    out = R.user_directory(users)
+    assert "password" not in out.columns
+    assert [r.id for r in out.collect()] == [3, 1, 4, 2]
+    assert R.user_count(users).first().total == 4
