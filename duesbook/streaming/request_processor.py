@@ -11,8 +11,11 @@ operators against the accounts as they stood after the previous batch:
   folders named by the batch id.  A replayed batch rewrites the same folders
   from the same inputs, so replays and restarts change nothing.
 
-State lives in tables, never in the driver: the users snapshot of batch N is
-built from the latest snapshot of a batch before N.
+State lives in tables, never in the driver.  A batch writes only the accounts it
+created or logged into (``users_delta/batch=N``); every ``full_snapshot_every``
+batches it writes the whole table instead (``users/batch=N``).  The accounts
+seen by batch N are the latest full snapshot before N overlaid with the deltas
+written after it.
 """
 
 from __future__ import annotations
@@ -47,14 +50,32 @@ def _batches(spark: SparkSession, folder: str) -> list[int]:
 class RequestProcessor:
     """foreachBatch handler; ``state_dir`` holds users, audit and outcomes by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, state_dir: str):
+    def __init__(self, spark: SparkSession, root: str, state_dir: str, full_snapshot_every: int = 20):
         self.spark, self.root, self.state = spark, root, state_dir
+        self.full_snapshot_every = full_snapshot_every
 
     def _users_before(self, batch_id: int) -> DataFrame:
-        done = [b for b in _batches(self.spark, f"{self.state}/users") if b < batch_id]
-        if not done:
-            return read_table(self.spark, self.root, "users")
-        return self.spark.read.schema(USERS.schema).parquet(f"{self.state}/users/batch={done[-1]}")
+        """Accounts as they stood after the batches before ``batch_id``: the latest full
+        snapshot, overlaid with the changed-account deltas written after it."""
+        full = [b for b in _batches(self.spark, f"{self.state}/users") if b < batch_id]
+        base_batch = full[-1] if full else -1
+        if full:
+            base = self.spark.read.schema(USERS.schema).parquet(f"{self.state}/users/batch={base_batch}")
+        else:
+            base = read_table(self.spark, self.root, "users")
+        deltas = [b for b in _batches(self.spark, f"{self.state}/users_delta") if base_batch < b < batch_id]
+        if not deltas:
+            return base
+        changed = None
+        for b in deltas:
+            d = (self.spark.read.schema(USERS.schema).parquet(f"{self.state}/users_delta/batch={b}")
+                 .withColumn("_batch", F.lit(b)))
+            changed = d if changed is None else changed.unionByName(d)
+        # An account changed in several batches keeps its latest row (at most one row
+        # per batch since the last full snapshot, so the group is bounded).
+        latest = (changed.groupBy("id").agg(F.max_by(F.struct(*USERS.columns), "_batch").alias("_u"))
+                  .select("_u.*"))
+        return base.join(latest.select("id"), "id", "left_anti").unionByName(latest)
 
     def _next_audit_id(self, batch_id: int):
         """First free audit id: one past the high-water mark left by the latest earlier
@@ -106,8 +127,16 @@ class RequestProcessor:
         outcomes.write.mode("overwrite").parquet(f"{self.state}/outcomes/batch={batch_id}")
 
         all_users = users.unionByName(A.registered_accounts(regs))
-        A.apply_last_login(all_users, logins).write.mode("overwrite").parquet(
-            f"{self.state}/users/batch={batch_id}")
+        updated = A.apply_last_login(all_users, logins)
+        if (batch_id + 1) % self.full_snapshot_every == 0:
+            updated.write.mode("overwrite").parquet(f"{self.state}/users/batch={batch_id}")
+        else:
+            # Only accounts created or logged into in this batch are written.
+            touched = (regs.filter("success").select(F.col("user_id").alias("id"))
+                       .unionByName(logins.filter("success").select(F.col("user_id").alias("id")))
+                       .distinct())
+            (updated.join(touched, "id", "left_semi")
+             .write.mode("overwrite").parquet(f"{self.state}/users_delta/batch={batch_id}"))
 
         events = A.account_audit_events(parsed, regs, logins, logouts)
         first_id = self._next_audit_id(batch_id)
@@ -134,9 +163,14 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def current_users(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
+    """The accounts table as the request stream has left it."""
+    return RequestProcessor(spark, root, state_dir)._users_before(2 ** 62)
+
+
 def run_request_stream(spark: SparkSession, root: str, state_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       tables_root: str | None = None) -> DataFrame:
+                       tables_root: str | None = None, full_snapshot_every: int = 20) -> DataFrame:
     """Process every request file that arrived since the last run; returns all outcomes.
 
     Requests stream from ``root``; the starting users and audit tables are read
@@ -145,7 +179,8 @@ def run_request_stream(spark: SparkSession, root: str, state_dir: str, checkpoin
     raw = table_stream(spark, root, "requests", max_files_per_trigger)
     dedup = raw.withWatermark("received_at", "1 hour").dropDuplicates(["request_id", "received_at"])
     run_available(dedup.writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(RequestProcessor(spark, tables_root or root, state_dir)))
+                  .foreachBatch(RequestProcessor(spark, tables_root or root, state_dir,
+                                                 full_snapshot_every)))
     return spark.read.parquet(f"{state_dir}/outcomes").drop("batch")
 
 

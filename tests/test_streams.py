@@ -60,14 +60,16 @@ def test_request_processing_stream_is_sequential(spark):
     tmp, files = _split_copy(spark, src, dst, "requests", 3, "received_at")
     state, ck = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-") + "/c"
     # Two files, stop, then the third: the restart resumes from the checkpoint and state.
+    # A full users snapshot every second batch, deltas in between.
     _publish(tmp, files[:2], dst, "requests")
-    request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1, tables_root=src)
+    request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1, tables_root=src,
+                                         full_snapshot_every=2)
     _publish(tmp, files[2:], dst, "requests")
     got = request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1,
-                                              tables_root=src)
+                                              tables_root=src, full_snapshot_every=2)
     rows = [r.asDict() for r in parse_requests(read_table(spark, src, "requests")).collect()]
     users = [u.asDict() for u in read_table(spark, src, "users").collect()]
-    expected, _ = BF.run(rows, users, sequential=True)
+    expected, ledger = BF.run(rows, users, sequential=True)
     got_rows = got.collect()
     assert len(got_rows) == len(expected)
     for g in got_rows:
@@ -83,6 +85,15 @@ def test_request_processing_stream_is_sequential(spark):
     audit_ids = sorted(r.id for r in spark.read.parquet(os.path.join(state, "audit")).select("id").collect())
     high = read_table(spark, src, "audit_logs").agg(F.max("id")).first()[0]
     assert audit_ids == list(range(high + 1, high + 1 + want_events))
+    # The accounts the stream leaves behind: every registration added, last logins moved.
+    final = {r.id: r for r in request_processor.current_users(spark, src, state).collect()}
+    assert set(final) == set(ledger.users)
+    last = {}
+    for rid, (rt, s, m, uid, _) in expected.items():
+        if rt == "login" and s:
+            last[uid] = max(last.get(uid, by_id[rid]["received_at"]), by_id[rid]["received_at"])
+    for uid, t in last.items():
+        assert final[uid].last_login == t and final[uid].updated_at == t
 
 
 def test_stream_monthly_totals_equals_batch(spark):
@@ -118,10 +129,10 @@ def test_replayed_batch_changes_nothing(spark):
     batch = read_table(spark, src, "requests").dropDuplicates(["request_id"])
     proc(batch, 0)
     first = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
-             for d in ("outcomes", "users", "audit")}
+             for d in ("outcomes", "users_delta", "audit")}
     proc(batch, 0)
     again = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
-             for d in ("outcomes", "users", "audit")}
+             for d in ("outcomes", "users_delta", "audit")}
     assert first == again
 
 
