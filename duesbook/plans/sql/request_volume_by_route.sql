@@ -4,7 +4,7 @@ WITH r AS (SELECT DISTINCT request_id, ts, received_at, method, query_action, bo
      a AS (SELECT ts, received_at, method,
                   coalesce(CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.action') = 'VARCHAR'
                                 THEN json_extract_string(j, '$.action') END, query_action, '') AS action FROM p),
-     t AS (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS w, received_at,
+     t AS (SELECT time_bucket(INTERVAL 1 HOUR, ts, 'UTC') AS w, received_at,
                   CASE WHEN method = 'OPTIONS' THEN 'preflight'
                        WHEN method = 'POST' AND action IN ('login', 'register', 'logout', 'validate') THEN action
                        WHEN method = 'GET' AND action IN ('check', 'users') THEN action
