@@ -33,6 +33,12 @@ from duesbook.workspace import materialize, new_output_dir
 AUDIT_COLUMNS = AUDIT_LOGS.columns
 
 
+def _batches_or_dir(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _batches(spark: SparkSession, folder: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
@@ -77,6 +83,41 @@ class RequestProcessor:
                   .select("_u.*"))
         return base.join(latest.select("id"), "id", "left_anti").unionByName(latest)
 
+    def _index_before(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The account-name index (active accounts by folded name) and the taken names as
+        they stood before ``batch_id``: the latest full index overlaid with later deltas.
+        Maintaining them saves regrouping every account in every micro-batch."""
+        spark = self.spark
+        full = [b for b in _batches(spark, f"{self.state}/names") if b < batch_id]
+        if full:
+            names = spark.read.parquet(f"{self.state}/names/batch={full[-1]}")
+            taken = spark.read.parquet(f"{self.state}/taken/batch={full[-1]}")
+            since = full[-1]
+        else:
+            names, taken = self._base_index()
+            since = -1
+        deltas = [b for b in _batches(spark, f"{self.state}/names_delta") if since < b < batch_id]
+        if not deltas:
+            return names, taken
+        changed = None
+        for b in deltas:
+            d = spark.read.parquet(f"{self.state}/names_delta/batch={b}").withColumn("_batch", F.lit(b))
+            changed = d if changed is None else changed.unionByName(d)
+            taken = taken.unionByName(spark.read.parquet(f"{self.state}/taken_delta/batch={b}"))
+        cols = [c for c in names.columns]
+        latest = (changed.groupBy("key").agg(F.max_by(F.struct(*[c for c in cols if c != "key"]), "_batch")
+                                                .alias("_n"))
+                  .select("key", "_n.*"))
+        return names.join(latest.select("key"), "key", "left_anti").unionByName(latest), taken
+
+    def _base_index(self) -> tuple[DataFrame, DataFrame]:
+        base = f"{self.state}/names_base"
+        if not _batches_or_dir(self.spark, base):
+            users = read_table(self.spark, self.root, "users")
+            A.accounts_by_folded_name(users).write.mode("overwrite").parquet(f"{base}/names")
+            A.taken_names(users).write.mode("overwrite").parquet(f"{base}/taken")
+        return (self.spark.read.parquet(f"{base}/names"), self.spark.read.parquet(f"{base}/taken"))
+
     def _next_audit_id(self, batch_id: int):
         """First free audit id: one past the high-water mark left by the latest earlier
         batch (a one-row table per batch), or past the stored audit log."""
@@ -97,7 +138,8 @@ class RequestProcessor:
         # The batch feeds five operators; parse it once and keep it on shared storage.
         parsed = materialize(parse_request_bodies(batch))
         users = self._users_before(batch_id)
-        regs = A.register_members(parsed, users)
+        names, taken = self._index_before(batch_id)
+        regs = A.register_members(parsed, users, taken_keys=taken)
         regs = _write_read(spark, regs, f"{self.state}/registrations/batch={batch_id}")
         new_accounts = (A.registered_accounts(regs)
                         .join(regs.select(F.col("user_id").alias("id"), "request_id"), "id")
@@ -105,7 +147,7 @@ class RequestProcessor:
                                                              F.col("request_id")))
                         .drop("request_id"))
         # Logins feed the outcomes, the users snapshot and the audit rows: compute once.
-        logins = materialize(A.resolve_logins(parsed, users, new_accounts))
+        logins = materialize(A.resolve_logins(parsed, users, new_accounts, accounts_by_name=names))
         sessions = A.validate_sessions(parsed, users, new_accounts)
         logouts = A.record_logouts(parsed)
         routes = A.classify_requests(parsed).select("request_id", "route")
@@ -127,16 +169,27 @@ class RequestProcessor:
         outcomes.write.mode("overwrite").parquet(f"{self.state}/outcomes/batch={batch_id}")
 
         all_users = users.unionByName(A.registered_accounts(regs))
-        updated = A.apply_last_login(all_users, logins)
+        new_keys = A.taken_names(A.registered_accounts(regs))
         if (batch_id + 1) % self.full_snapshot_every == 0:
+            updated = A.apply_last_login(all_users, logins)
             updated.write.mode("overwrite").parquet(f"{self.state}/users/batch={batch_id}")
+            written = self.spark.read.parquet(f"{self.state}/users/batch={batch_id}")
+            A.accounts_by_folded_name(written).write.mode("overwrite").parquet(
+                f"{self.state}/names/batch={batch_id}")
+            A.taken_names(written).write.mode("overwrite").parquet(f"{self.state}/taken/batch={batch_id}")
         else:
-            # Only accounts created or logged into in this batch are written.
+            # Only accounts created or logged into in this batch are written, and only
+            # their entries of the name index: a login always lands on its name's entry,
+            # and new accounts bring new names.
             touched = (regs.filter("success").select(F.col("user_id").alias("id"))
                        .unionByName(logins.filter("success").select(F.col("user_id").alias("id")))
                        .distinct())
-            (updated.join(touched, "id", "left_semi")
-             .write.mode("overwrite").parquet(f"{self.state}/users_delta/batch={batch_id}"))
+            changed = A.apply_last_login(all_users.join(touched, "id", "left_semi"), logins)
+            delta_dir = f"{self.state}/users_delta/batch={batch_id}"
+            changed.write.mode("overwrite").parquet(delta_dir)
+            A.accounts_by_folded_name(self.spark.read.parquet(delta_dir)).write.mode("overwrite").parquet(
+                f"{self.state}/names_delta/batch={batch_id}")
+            new_keys.write.mode("overwrite").parquet(f"{self.state}/taken_delta/batch={batch_id}")
 
         events = A.account_audit_events(parsed, regs, logins, logouts)
         first_id = self._next_audit_id(batch_id)
