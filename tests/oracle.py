@@ -13,7 +13,12 @@ import duckdb
 
 
 def sql_text(name: str) -> str:
-    return resources.files("duesbook.plans").joinpath("sql", f"{name}.sql").read_text()
+    """The SQL beside a query's code: in the ``sql`` folder of its package."""
+    for package in ("duesbook.plans", "duesbook.streaming"):
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def duck_rows(root: str, sql: str, tables: list[str] | None = None):
