@@ -1,12 +1,10 @@
-"""Connected components of accounts linked through shared contact details.
+"""Connected components, and accounts linked through shared contact details.
 
 Accounts and link keys form a bipartite graph (account -- email/phone/name key),
-so a key shared by k accounts costs k edges, never k*k pairs.  Components are
-found by min-label propagation: each key takes the smallest label among its
-accounts, each account the smallest label among its keys, until no label
-changes.  Each round is two partial aggregates and a join, checkpointed to keep
-the plan short; the number of rounds grows with the component diameter (a
-handful for contact-sharing graphs), not with the data size.
+so a key shared by k accounts costs k edges, never k*k pairs.  Components are found
+by alternating star contractions: each node hands its larger neighbours (then its
+smaller ones) to the smallest node it knows.  The number of rounds grows with the
+logarithm of the longest chain, so no limit on rounds is needed.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.text import fold, strip_white
+from duesbook.workspace import materialize
 
 
 def account_links(users: DataFrame) -> DataFrame:
@@ -37,23 +36,43 @@ def account_links(users: DataFrame) -> DataFrame:
     return edges.unionByName(names).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """(id, group_id) with group_id the smallest id reachable through shared keys."""
-    from duesbook.workspace import materialize
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, label) from (a, b) links, label being the smallest node reachable.
+
+    Nodes that are the smallest of their component have no row; null ends are ignored.
+    """
+    def oriented(a, b):
+        return F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")
+
+    edges = materialize(links.where("a is not null and b is not null and a != b")
+                        .select(*oriented(F.col("a"), F.col("b"))).distinct())
+    while not _is_stars(edges):
+        both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        edges = (both.where("v > u").join(least, "u")
+                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+        least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+        edges = materialize(
+            edges.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+            .unionByName(least.select("hi", F.col("m").alias("lo"))).distinct())
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("label"))
+
 
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one smaller node, which itself points nowhere."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n")).where("n > 1").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, group_id) with group_id the smallest id reachable through shared keys."""
     edges = materialize(edges)
-    labels = materialize(edges.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl")))
-        new = (edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-               .join(labels, "id")
-               .select("id", F.least("label", "nl").alias("label"),
-                       (F.col("nl") < F.col("label")).alias("moved")))
-        new = materialize(new)
-        if new.filter("moved").limit(1).count() == 0:
-            return new.select("id", F.col("label").alias("group_id"))
-        labels = new.drop("moved")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    first = edges.groupBy("key").agg(F.min("id").alias("b"))
+    labels = component_labels(edges.join(first, "key").select(F.col("id").alias("a"), "b"))
+    return (edges.select("id").distinct().join(labels.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("group_id")))
 
 
 def duplicate_account_groups(users: DataFrame) -> DataFrame:
