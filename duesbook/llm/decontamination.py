@@ -23,7 +23,7 @@ from duesbook.llm.common import read, row_key, utf8
 from duesbook.workspace import materialize
 
 STEP, STEPS = 16, 3  # a passage is three steps of sixteen words; passages start at every step
-RANK = 128
+RANK = 256
 RAREST = 8  # words of each item that stand for it in the latent space
 NEAR = 0.35  # least cosine of a candidate
 HELD = 0.4  # least part of the item's own length that a candidate has in the item's direction
@@ -217,11 +217,13 @@ def _search(numbered: DataFrame, items: Items) -> DataFrame:
         docs = _read_numbers(batch)
         words, step, doc, place = _passages(docs, weight)
         passages = _embed(words, step, doc, vectors)
-        length = np.linalg.norm(passages, axis=1, keepdims=True)
-        near = np.argwhere(passages @ latent.T >= np.maximum(NEAR * length, HELD * size.T))
+        length = np.linalg.norm(passages, axis=1)
+        able = np.flatnonzero(length >= HELD * size.min())  # a shorter one cannot reach any item
+        near = np.argwhere(passages[able] @ latent.T >= np.maximum(NEAR * length[able, None], HELD * size.T))
         best: list = [None] * len(docs)
         share = [0.0] * len(docs)
         for p, i in near.tolist():
+            p = able[p]
             d, item = int(doc[p]), items.words[i]
             start = int(place[p]) * STEP
             part = docs[d][max(start - len(item), 0):start + STEP * STEPS + len(item)]
