@@ -31,6 +31,7 @@ GRAM = 8
 # the automata then turn down; it never loses a match.
 FILTER_BITS = 26
 MAX_SHARD = 2_000
+MAX_BROADCAST_SHARDS = 1_000_000
 
 
 def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,8 +44,14 @@ def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[k:len(grams) + k]
     grams ^= grams >> np.uint64(31)
     grams *= np.uint64(0xBF58476D1CE4E5B9)
-    span = WINDOW - GRAM + 1
-    at = np.lib.stride_tricks.sliding_window_view(grams, span).argmin(axis=1) + np.arange(len(grams) - span + 1)
+    # Smallest 8-gram of each window, the first of equal ones: its place rides in the low bits.
+    low = np.uint64(0xFFFFFFFF)
+    least, reach, span = grams & ~low | np.arange(len(grams), dtype=np.uint64), 1, WINDOW - GRAM + 1
+    while reach < span:
+        step = min(reach, span - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    at = (least & low).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     return words, grams[at[first]].view(np.int64), first, np.diff(first, append=len(at))
 
@@ -129,8 +136,6 @@ def _search_shards(shards: DataFrame) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, shard in rows.groupby("gram", sort=False):
-            if len(shard) == 1 and shard["copies"].iloc[0] == 1:
-                continue
             words = [np.frombuffer(w, np.uint32).tolist() for w in shard["words"]]
             found += zip(shard["stretch"], repeated_windows(words, shard["copies"].tolist()))
         return pd.DataFrame([f for f in found if f[1]], columns=["stretch", "covered"]).astype("int64")
@@ -170,18 +175,29 @@ def repeated_stretches(docs: DataFrame, max_shard: int = MAX_SHARD) -> DataFrame
                 for gram, start, n in zip(grams[held].tolist(), first[held].tolist(), windows[held].tolist()):
                     part = short[start:start + n + WINDOW - 1].tobytes()
                     stretch = xxhash.xxh3_64_intdigest(part) - (1 << 63)
-                    rows.append((key, start, gram, stretch, None if stretch in seen else part))
+                    rows.append((key, start, gram, stretch, n, None if stretch in seen else part))
                     seen.add(stretch)
-            yield pd.DataFrame(rows, columns=["row_key", "start", "gram", "stretch", "words"])
+            yield pd.DataFrame(rows, columns=["row_key", "start", "gram", "stretch", "windows", "words"])
 
-    filed = materialize(texts.mapInPandas(file, "row_key long, start long, gram long, stretch long, words binary"))
+    filed = materialize(texts.mapInPandas(
+        file, "row_key long, start long, gram long, stretch long, windows long, words binary"))
     # Equal stretches are one entry with a count, however many texts hold them.
-    stretches = materialize(filed.groupBy("gram", "stretch").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("words", ignorenulls=True).alias("words")))
-    crowded = materialize(stretches.groupBy("gram").count().where(F.col("count") > max_shard).select("gram"))
-    covered = _search_shards(stretches.join(crowded, "gram", "left_anti"))
-    if not crowded.isEmpty():
-        covered = covered.unionByName(_count_windows(stretches.join(crowded, "gram", "left_semi")))
+    entries = materialize(filed.groupBy("gram", "stretch").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("windows").alias("windows")))
+    shards = materialize(entries.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("size"), F.max("stretch").alias("stretch"), F.max("copies").alias("copies"),
+        F.max("windows").alias("windows")).where("size > 1 or copies > 1"))
+    # A shard of one stretch needs no search: all of it is repeated as often as it was filed.
+    whole = shards.where("size = 1").select("stretch", F.expr(
+        f"shiftleft(1L, cast(windows as int) + {WINDOW - 1}) - 1").alias("covered"))
+    mixed = shards.where("size > 1").select("gram", (F.col("size") > max_shard).alias("crowded"))
+    mixed = F.broadcast(mixed) if mixed.count() <= MAX_BROADCAST_SHARDS else mixed
+    counted = entries.join(mixed, "gram").select("stretch", "copies")
+    words = (filed.where("words is not null").join(mixed, "gram").groupBy("gram", "crowded", "stretch")
+             .agg(F.first("words").alias("words")))
+    stretches = materialize(words.join(counted, "stretch"))
+    covered = (whole.unionByName(_search_shards(stretches.where("not crowded")))
+               .unionByName(_count_windows(stretches.where("crowded"))))
     return (filed.select("row_key", "start", "stretch").join(covered, "stretch")
             .groupBy("row_key").agg(F.collect_set(F.struct("start", "covered")).alias("repeats")))
 
