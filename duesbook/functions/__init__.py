@@ -1,33 +1 @@
 """Column expressions shared by all operators."""
-
-from duesbook.functions.ledger import month_key, norm_enum, status_is, utc_date, valid_month
-from duesbook.functions.text import (
-    FOLD_COLLATION,
-    cleanse_nested,
-    cleanse_text,
-    fold,
-    html_escape,
-    is_blank,
-    js_trim,
-    strip_request_space,
-    strip_white,
-    utf16_length,
-)
-
-__all__ = [
-    "FOLD_COLLATION",
-    "cleanse_nested",
-    "cleanse_text",
-    "fold",
-    "html_escape",
-    "is_blank",
-    "js_trim",
-    "month_key",
-    "norm_enum",
-    "status_is",
-    "strip_request_space",
-    "strip_white",
-    "utc_date",
-    "utf16_length",
-    "valid_month",
-]

@@ -27,7 +27,7 @@ def status_is(value: str, c="status") -> Column:
 
 def valid_month(c) -> Column:
     """True when ``c`` (already trimmed) is 'YYYY-MM' with month 01..12."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit(False))
 
 
 def month_index(c) -> Column:

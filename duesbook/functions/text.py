@@ -101,3 +101,8 @@ def cleanse_nested(c, data_type):
             out = out.withField(f.name, cleanse_nested(col.getField(f.name), f.dataType))
         return F.when(col.isNotNull(), out)
     return col
+
+
+def is_json(c: Column) -> Column:
+    """Whether a text is a JSON value; objects may repeat a key, whatever the session allows."""
+    return F.try_parse_json(c).isNotNull() | F.json_object_keys(c).isNotNull()

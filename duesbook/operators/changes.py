@@ -58,9 +58,12 @@ def _name_intervals(users: DataFrame, applied: DataFrame) -> DataFrame:
     Rows: (holder, key, start, stop) with start/stop as (changed_at, change_id)
     order structs; NULL start is the beginning of time, NULL stop the end.
     """
-    from duesbook.operators.ordered import next_row
+    from duesbook.operators.ordered import next_row, previous_row
 
     edits = applied.select("user_id", "o", "changed_at", "change_id", fold(F.col("username")).alias("key"))
+    # Edits that keep the name prolong a holding; one row per holding keeps a busy account small.
+    edits = previous_row(edits, "user_id", "changed_at", "change_id", ["key"], "_before")
+    edits = edits.where(F.col("_before.key").isNull() | (F.col("_before.key") != F.col("key"))).drop("_before")
     edits = (next_row(edits, "user_id", "changed_at", "change_id", ["o"], "_next")
              .withColumn("stop", F.col("_next.o")).drop("_next"))
     first = edits.groupBy("user_id").agg(F.min("o").alias("first_o"))
@@ -73,15 +76,16 @@ def _name_intervals(users: DataFrame, applied: DataFrame) -> DataFrame:
         edits.select(F.col("user_id").alias("holder"), "key", F.col("o").alias("start"), "stop"))
 
 
-def resolve_user_edits(users: DataFrame, updates: DataFrame, max_rounds: int = 10) -> DataFrame:
+def resolve_user_edits(users: DataFrame, updates: DataFrame) -> DataFrame:
     """Edits that apply, in order: those naming an account whose new username no other
     account holds (case/accent/trailing-space blind) at the edit's moment.
 
     Whether an edit applies depends on which earlier edits applied, so the set is
     found as a fixed point: start from every edit, drop those colliding with the
     name holdings implied by the current set, and repeat until nothing changes.
-    Collisions are rare, so this settles in one or two rounds; each round is a few
-    joins, and each round's result is checkpointed to keep the plan short.
+    Each round settles at least the earliest edit still in doubt, so the loop ends;
+    collisions are rare, so one or two rounds are usual.  Each round's result is
+    checkpointed to keep the plan short.
     """
     from duesbook.workspace import materialize
 
@@ -90,9 +94,8 @@ def resolve_user_edits(users: DataFrame, updates: DataFrame, max_rounds: int = 1
             .withColumn("o", _order())
             .withColumn("_key", fold(F.col("username"))))
     cand = materialize(cand)
-    applied = cand
-    prev_n = None
-    for _ in range(max_rounds):
+    applied, settled = cand, False
+    while not settled:
         iv = _name_intervals(users, applied)
         clash = cand.join(
             iv, (cand["_key"] == iv["key"]) & (iv["holder"] != cand["user_id"])
@@ -100,11 +103,9 @@ def resolve_user_edits(users: DataFrame, updates: DataFrame, max_rounds: int = 1
             & (iv["stop"].isNull() | (iv["stop"] > cand["o"])),
             "left_semi")
         nxt = materialize(cand.join(clash.select("change_id"), "change_id", "left_anti"))
-        n = nxt.count()
-        if prev_n is not None and n == prev_n:
-            applied = nxt
-            break
-        applied, prev_n = nxt, n
+        before, after = applied.select("change_id"), nxt.select("change_id")
+        settled = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+        applied = nxt
     return applied.drop("_key")
 
 

@@ -33,7 +33,8 @@ def member_risk_features(contributions: DataFrame, users: DataFrame) -> DataFram
               F.avg(F.when(s == "pending", 1.0).otherwise(0.0)).alias("share_pending"),
               F.avg(F.when(s == "partial", 1.0).otherwise(0.0)).alias("share_partial"),
               F.avg(F.when(late, 1.0).otherwise(0.0)).alias("late_pay_share"),
-              F.min(F.to_date(F.concat(F.rtrim("month_year"), F.lit("-01")))).alias("first_month")))
+              F.min(F.when(valid_month(F.rtrim("month_year")),
+                           F.to_date(F.concat(F.rtrim("month_year"), F.lit("-01"))))).alias("first_month")))
     u = users.select(F.col("id").alias("member_id"), "is_active", "created_at")
     j = g.join(u, "member_id", "left")
     return j.select(
@@ -99,13 +100,14 @@ def expense_forecast(expenses: DataFrame, window_months: int = 6) -> DataFrame:
                               F.lit(None).cast("decimal(38,2)").alias("forecast_amount"),
                               F.lit(0).alias("months_used"))
     alpha = 0.5
-    recent = monthly.filter(F.col("mi") > last_mi - window_months)
+    recent = F.col("mi") > last_mi - window_months
     age = F.lit(last_mi) - F.col("mi")
     weight = F.pow(F.lit(1 - alpha), age)
     total_w = sum((1 - alpha) ** k for k in range(window_months))
-    g = recent.groupBy("category").agg(
-        F.sum(F.col("paid").cast("double") * weight).alias("wsum"),
-        F.count(F.lit(1)).alias("months_used"))
+    # A category without recent spending is forecast as zero.
+    g = monthly.groupBy("category").agg(
+        F.sum(F.when(recent, F.col("paid").cast("double") * weight).otherwise(0.0)).alias("wsum"),
+        F.count(F.when(recent, 1)).alias("months_used"))
     nxt = last_mi + 1
     month_txt = f"{nxt // 12:04d}-{nxt % 12 + 1:02d}"
     return g.select("category", F.lit(month_txt).alias("forecast_month"),

@@ -24,24 +24,30 @@ PARSED_COLUMNS = [
 ]
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _field(name: str) -> Column:
+    """A field of the body; where the body repeats a key, its last value."""
+    return F.coalesce(F.variant_get("_v", f"$.{name}", "variant"), F.col(f"_repeated.{name}"))
 
 
-def _string_field(v: Column, name: str) -> Column:
-    return F.when(_field_type(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+def _string_field(name: str) -> Column:
+    v = _field(name)
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def parse_request_bodies(raw: DataFrame) -> DataFrame:
     """Typed request rows (see PARSED_COLUMNS), without removing repeated deliveries."""
     v = F.try_parse_json(F.col("body"))
-    is_obj = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    withv = raw.withColumn("_v", v).withColumn("body_valid", is_obj)
-    obj = F.when(F.col("body_valid"), F.col("_v"))
-    fields = {name: _string_field(obj, name) for name in BODY_TEXT_FIELDS}
-    fields["user_id"] = F.when(_field_type(obj, "user_id") == "BIGINT",
-                               F.variant_get(obj, "$.user_id", "bigint"))
-    fields["action"] = F.coalesce(_string_field(obj, "action"), F.col("query_action"), F.lit(""))
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # Objects that repeat a key may be refused above; they are read field by field.
+    keys = F.json_object_keys("body")
+    repeats = v.isNull() & (F.size(keys) > F.size(F.array_distinct(keys)))
+    schema = ", ".join(f"{name} variant" for name in [*BODY_TEXT_FIELDS, "user_id", "action"])
+    withv = (raw.withColumns({"_v": F.when(is_obj, v), "_repeated": F.when(repeats, F.from_json("body", schema))})
+             .withColumn("body_valid", F.col("_v").isNotNull() | F.col("_repeated").isNotNull()))
+    fields = {name: _string_field(name) for name in BODY_TEXT_FIELDS}
+    user = _field("user_id")
+    fields["user_id"] = F.when(F.schema_of_variant(user) == "BIGINT", F.variant_get(user, "$", "bigint"))
+    fields["action"] = F.coalesce(_string_field("action"), F.col("query_action"), F.lit(""))
     return withv.withColumns(fields).select(*PARSED_COLUMNS)
 
 

@@ -27,7 +27,7 @@ from duesbook.operators import accounts as A
 from duesbook.operators.sequence import number_rows
 from duesbook.sources.requests import parse_request_bodies
 from duesbook.sources.tables import AUDIT_LOGS, USERS, read_table
-from duesbook.streaming.runner import run_available, table_stream
+from duesbook.streaming.runner import run_available, table_stream, unseen_requests
 from duesbook.workspace import materialize, new_output_dir
 
 AUDIT_COLUMNS = AUDIT_LOGS.columns
@@ -131,12 +131,12 @@ class RequestProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        if batch.isEmpty():
-            # Watermark-only batches carry no requests; later batches read the latest
-            # earlier snapshot, so nothing needs writing.
-            return
         # The batch feeds five operators; parse it once and keep it on shared storage.
-        parsed = materialize(parse_request_bodies(batch))
+        parsed = materialize(parse_request_bodies(
+            unseen_requests(spark, batch, batch_id, f"{self.state}/seen")))
+        parsed.select("request_id", "received_at").write.mode("overwrite").parquet(f"{self.state}/seen/batch={batch_id}")
+        if parsed.isEmpty():
+            return  # later batches read the latest earlier snapshot, so nothing else needs writing
         users = self._users_before(batch_id)
         names, taken = self._index_before(batch_id)
         regs = A.register_members(parsed, users, taken_keys=taken)
@@ -230,8 +230,7 @@ def run_request_stream(spark: SparkSession, root: str, state_dir: str, checkpoin
     from ``tables_root`` (default: the same folder).
     """
     raw = table_stream(spark, root, "requests", max_files_per_trigger)
-    dedup = raw.withWatermark("received_at", "1 hour").dropDuplicates(["request_id", "received_at"])
-    run_available(dedup.writeStream.option("checkpointLocation", checkpoint)
+    run_available(raw.writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(RequestProcessor(spark, tables_root or root, state_dir,
                                                  full_snapshot_every)))
     return spark.read.parquet(f"{state_dir}/outcomes").drop("batch")

@@ -1,11 +1,9 @@
 """Streaming jobs over the request log.
 
-Bronze -> silver -> gold: the raw log is streamed file by file, de-duplicated
-on (request_id, received_at) under a watermark on ``received_at`` (copies of a
-request are identical and the log is stored in arrival order, so a copy that
-arrives after its key left the state is behind the watermark and dropped), and
-appended to a typed table exactly once (file sink + checkpoint).  The windowed
-reports stream that typed table.
+Bronze -> silver -> gold: the raw log is streamed file by file and appended to a typed
+table, a folder per micro-batch.  Copies of a request are found among the rows already
+stored for the same arrival times, so nothing depends on the order of the files and no
+state grows.  The windowed reports stream that typed table.
 
 Windows are tumbling UTC hours of ``ts``.  A row is late, and ignored, when it
 was received more than one day after its window ended; that rule is applied per
@@ -17,6 +15,8 @@ append mode, once each, when the watermark passes them, and their state is dropp
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +25,9 @@ from duesbook.functions.text import strip_white
 from duesbook.operators.accounts import accounts_by_folded_name, login_outcomes, route_of
 from duesbook.sources.requests import PARSED_COLUMNS, parse_request_bodies
 from duesbook.sources.tables import read_table
-from duesbook.streaming.runner import run_append, run_available, table_stream
+from duesbook.streaming.runner import run_append, run_available, table_stream, unseen_requests
 from duesbook.workspace import materialize, new_output_dir
 
-DEDUP_DELAY = "1 hour"
 EVENT_DELAY = "26 hours"
 LATENESS = "1 day"
 # Failed logins per source and hour that raise an alert (the configured attempt limit).
@@ -38,12 +37,12 @@ MAX_LOGIN_ATTEMPTS = 5
 def ingest_requests(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw log into a typed request table, once per request; resumable."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen_requests(spark, batch, batch_id, out_dir)
+        parse_request_bodies(fresh).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
     raw = table_stream(spark, root, "requests", max_files_per_trigger)
-    dedup = (raw.withWatermark("received_at", DEDUP_DELAY)
-             .dropDuplicates(["request_id", "received_at"]))
-    typed = parse_request_bodies(dedup)
-    run_available(typed.writeStream.format("parquet").option("path", out_dir)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    run_available(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
     return spark.read.parquet(out_dir).select(*PARSED_COLUMNS)
 
 
@@ -107,7 +106,10 @@ def _closed_then_open(spark: SparkSession, typed_dir: str, build, keys: list[str
     pending = build(rows)
     if _batches_written(spark, closed_dir):
         closed = spark.read.parquet(closed_dir).drop("batch")
-        pending = pending.join(closed.select(*keys), keys, "left_anti")
+        # Null addresses and names are groups of their own, so keys are compared null-safe.
+        done = closed.select(*[F.col(k).alias(f"done_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"done_{k}")) for k in keys])
+        pending = pending.join(done, same, "left_anti")
     else:
         closed = None
     pending.write.mode("overwrite").parquet(f"{out_dir}/completed")

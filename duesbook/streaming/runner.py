@@ -11,7 +11,9 @@ nothing).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duesbook.operators.prep import distinct_by
 from duesbook.sources.tables import ALL_TABLES, table_path
 
 
@@ -38,6 +40,22 @@ def table_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def unseen_requests(spark: SparkSession, batch: DataFrame, batch_id: int, stored: str) -> DataFrame:
+    """The batch's requests, once each, without those that earlier batches stored.
+
+    ``stored`` holds a folder per batch with ``request_id`` and ``received_at``.  Copies of a
+    request share both, so only stored rows from the batch's span of arrival times are read;
+    files may come in any order, however late.
+    """
+    fresh = distinct_by(batch, "request_id")
+    span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    if span["first"] is None or not _is_dir(spark, stored):
+        return fresh
+    earlier = (spark.read.option("basePath", stored).schema("request_id long, received_at timestamp, batch int").parquet(stored)
+               .where((F.col("batch") < batch_id) & F.col("received_at").between(span["first"], span["last"])))
+    return fresh.join(earlier.select("request_id"), "request_id", "left_anti")
+
+
 def run_available(query_builder) -> None:
     """Start a DataStreamWriter with the availableNow trigger and wait for it."""
     q = query_builder.trigger(availableNow=True).start()
