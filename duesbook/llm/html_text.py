@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.llm.common import read, training_rows
+from duesbook.llm.common import read
 from duesbook.llm.logistic import Logistic, fit_logistic
 
 MAX_TRAINING_PAGES = 1_000
@@ -232,7 +232,11 @@ def fit(pages: DataFrame, key: str = "url", max_pages: int = MAX_TRAINING_PAGES)
             blocks = [b for h in batch["html"] for b in read_blocks(h or "") if b.hint]
             yield pd.DataFrame({"x": [block_features(b) for b in blocks], "hint": [b.hint for b in blocks]})
 
-    rows = training_rows(pages.select(key, "html"), key, max_pages).select("html").mapInPandas(known, fields).toPandas()
+    # The pages with the smallest key hashes; only hashes are sorted, never pages.
+    rank = F.xxhash64(F.col(key))
+    last = pages.select(rank.alias("rank")).orderBy("rank").limit(max_pages).agg(F.max("rank")).first()[0]
+    chosen = pages.where(rank <= F.lit(last).cast("long")).select("html").limit(max_pages)
+    rows = chosen.mapInPandas(known, fields).toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, N_FEATURES)
     return fit_logistic(x, (rows["hint"] > 0).to_numpy(dtype=float))
 
