@@ -26,8 +26,9 @@ from duesbook.llm.common import read
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Characters of new words indexed at once, and words remembered between batches.
-INDEX_CHARACTERS = 1_000_000
-KNOWN_WORDS = 800_000
+INDEX_CHARACTERS = 250_000
+KNOWN_WORDS = 300_000
+TEXTS_AT_ONCE = 200
 KNOWN_PAIRS = 2_000_000
 START, UNREACHED = -1, -2
 
@@ -283,13 +284,12 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, decoder = _tools(vocabulary)
         for batch in batches:
-            pieces, restored = [], []
-            for i in range(0, len(batch), 500):
-                texts = [t or "" for t in batch.iloc[i:i + 500]]
+            # Rows leave in small batches, so only a few texts' pieces are held at a time.
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch.iloc[i:i + TEXTS_AT_ONCE]]
                 found = encoder.encode(texts)
-                pieces += found
-                restored += [decoder.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
-            yield pd.DataFrame({"pieces": pieces, "restored": np.array(restored, dtype=bool)})
+                restored = [decoder.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
+                yield pd.DataFrame({"pieces": found, "restored": np.array(restored, dtype=bool)})
 
     return docs.select(F.struct(*docs.columns).alias("doc"), encode(text).alias("coded")).select("doc", "coded.*")
 
