@@ -36,3 +36,9 @@ def test_round_trip_of_a_table(spark):
     assert sorted((r.doc_id, r.text) for r in back) == sorted((i, t or "") for i, t, _ in rows)
     assert all(r.restored for r in back)
     assert T.encode_texts(docs.where("false"), T.default_model()).count() == 0
+
+
+def test_rows_keep_their_own_pieces(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(900)], "doc_id long, text string").coalesce(1)
+    back = T.decode_pieces(T.encode_texts(docs, T.default_model()), T.default_model())
+    assert back.where("text != doc.text or not restored").count() == 0 and back.count() == 900
