@@ -25,11 +25,13 @@ from duesbook.llm.common import read
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Characters of new words indexed at once, and words remembered between batches.
+# Characters of new words indexed at once, and words and their pieces remembered between batches.
 INDEX_CHARACTERS = 250_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
+KNOWN_PIECES = 10_000_000
 TEXTS_AT_ONCE = 200
-KNOWN_PAIRS = 2_000_000
+# Slots for remembered pairs of pieces, as a power of two.
+PAIR_BITS = 21
 START, UNREACHED = -1, -2
 
 
@@ -54,7 +56,8 @@ class Pieces:
     ids: dict[str, int]
     byte_ids: np.ndarray
     checksum: int
-    known: dict[int, bool] = field(default_factory=dict)
+    pairs: np.ndarray = field(default_factory=lambda: np.full(1 << PAIR_BITS, -1, dtype=np.int64))
+    apart: np.ndarray = field(default_factory=lambda: np.zeros(1 << PAIR_BITS, dtype=bool))
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -70,15 +73,24 @@ class Pieces:
         return cls(text, rank, {text[i]: i for i in plain if merge_by_rank(text[i], rank) == [text[i]]}, byte_ids,
                    zlib.crc32(repr((text, sorted(rank.items()))).encode()))
 
-    def stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging by rank leaves these two pieces as they are."""
-        key = left << 32 | right
-        if key not in self.known:
-            if len(self.known) > KNOWN_PAIRS:
-                self.known.clear()
-            pair = [self.text[left], self.text[right]]
-            self.known[key] = merge_by_rank("".join(pair), self.rank) == pair
-        return self.known[key]
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of pieces whether merging by rank leaves the two as they are.
+
+        A pair is remembered in the slot its hash names until another pair takes the slot.
+        """
+        pairs = left << 32 | right
+        slots = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)
+        out = self.apart[slots]
+        new = np.flatnonzero(self.pairs[slots] != pairs)
+        if len(new):
+            asked, first, which = np.unique(pairs[new], return_index=True, return_inverse=True)
+            texts = [[self.text[k >> 32], self.text[k & 0xFFFFFFFF]] for k in asked.tolist()]
+            found = np.array([merge_by_rank("".join(t), self.rank) == t for t in texts])
+            out[new] = found[which]
+            # Of pairs that share a slot the last one stays, in both arrays.
+            taken, last = np.unique(slots[new][first][::-1], return_index=True)
+            self.pairs[taken], self.apart[taken] = asked[::-1][last], found[::-1][last]
+        return out
 
 
 class Encoder:
@@ -109,7 +121,7 @@ class Encoder:
         """Piece ids of each text; none for an empty one."""
         if not texts:
             return []
-        if len(self.words) > KNOWN_WORDS:
+        if len(self.words) > KNOWN_WORDS or len(self.ids) > KNOWN_PIECES:
             self.forget()
         split = [_words(t) for t in texts]
         new = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
@@ -167,9 +179,7 @@ class Encoder:
             fits = (before == START) | (before == unknown) | ((p == unknown) & (before >= 0))
             ask = np.flatnonzero(~fits & (before >= 0))
             if len(ask):
-                pairs, which = np.unique(before[ask] << 32 | p[ask], return_inverse=True)
-                apart = [self.pieces.stay_apart(k >> 32, k & 0xFFFFFFFF) for k in pairs.tolist()]
-                fits[ask] = np.array(apart)[which]
+                fits[ask] = self.pieces.stay_apart(before[ask], p[ask])
             to = (s + size[a:b])[fits]
             ends[to], back[to] = p[fits], s[fits]
 
