@@ -55,22 +55,31 @@ def monthly_summary(contributions: DataFrame, penalties: DataFrame, expenses: Da
     M*P' (M dues rows, P paid penalties, E paid expenses, primes floored at 1),
     and the balance is NULL when the month has no paid expense.
     """
+    return _summarize(_month_facts(contributions, penalties, expenses), fanout).orderBy(F.desc("month_year"))
+
+
+def _month_facts(contributions: DataFrame, penalties: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Row counts, member counts and plain sums of every month that has dues."""
     f = _tagged_facts(contributions, penalties, expenses)
     is_d, is_p, is_e = (F.col("kind") == "d"), (F.col("kind") == "p"), (F.col("kind") == "e")
     paid = F.col("status") == "paid"
-    agg = (f.filter(is_d | ((is_p | is_e) & paid))
-           .groupBy("month_year")
-           .agg(F.count(F.when(is_d, 1)).alias("M"),
-                F.count(F.when(is_p, 1)).alias("P"),
-                F.count(F.when(is_e, 1)).alias("E"),
-                F.count_distinct(F.when(is_d, F.col("member_id"))).alias("total_members"),
-                F.count_distinct(F.when(is_p, F.col("member_id"))).alias("members_with_penalties"),
-                F.sum(F.when(is_d, F.col("amount"))).alias("d_all"),
-                F.sum(F.when(is_d & paid, F.col("amount"))).alias("d_paid"),
-                F.sum(F.when(is_d & (F.col("status") == "pending"), F.col("amount"))).alias("d_pend"),
-                F.sum(F.when(is_p, F.col("amount"))).alias("p_paid"),
-                F.sum(F.when(is_e, F.col("amount"))).alias("e_paid"))
-           .filter(F.col("M") > 0))
+    return (f.filter(is_d | ((is_p | is_e) & paid))
+            .groupBy("month_year")
+            .agg(F.count(F.when(is_d, 1)).alias("M"),
+                 F.count(F.when(is_p, 1)).alias("P"),
+                 F.count(F.when(is_e, 1)).alias("E"),
+                 F.count_distinct(F.when(is_d, F.col("member_id"))).alias("total_members"),
+                 F.count_distinct(F.when(is_p, F.col("member_id"))).alias("members_with_penalties"),
+                 F.sum(F.when(is_d, F.col("amount"))).alias("d_all"),
+                 F.sum(F.when(is_d & paid, F.col("amount"))).alias("d_paid"),
+                 F.sum(F.when(is_d & (F.col("status") == "pending"), F.col("amount"))).alias("d_pend"),
+                 F.sum(F.when(is_p, F.col("amount"))).alias("p_paid"),
+                 F.sum(F.when(is_e, F.col("amount"))).alias("e_paid"))
+            .filter(F.col("M") > 0))
+
+
+def _summarize(facts: DataFrame, fanout: bool, *more: str) -> DataFrame:
+    """The summary's columns from :func:`_month_facts`, with the columns ``more`` kept."""
     if fanout:
         pf = F.greatest(F.col("P"), F.lit(1)).cast("decimal(20,0)")
         ef = F.greatest(F.col("E"), F.lit(1)).cast("decimal(20,0)")
@@ -78,8 +87,8 @@ def monthly_summary(contributions: DataFrame, penalties: DataFrame, expenses: Da
     else:
         pf = ef = mf = F.lit(1).cast("decimal(20,0)")
     zero = F.lit(0).cast(DEC)
-    out = agg.select(
-        "month_year",
+    out = facts.select(
+        "month_year", *more,
         "total_members",
         money(F.col("d_all") * pf * ef).alias("total_contributions"),
         money(F.coalesce(F.col("d_paid"), zero) * pf * ef).alias("paid_contributions"),
@@ -89,10 +98,9 @@ def monthly_summary(contributions: DataFrame, penalties: DataFrame, expenses: Da
         money(F.col("e_paid") * mf * pf).alias("total_expenses"),
     )
     expenses_term = F.col("total_expenses") if fanout else F.coalesce(F.col("total_expenses"), zero)
-    out = out.withColumn(
+    return out.withColumn(
         "monthly_balance",
         money(F.col("paid_contributions") + F.coalesce(F.col("total_penalties"), zero) - expenses_term))
-    return out.orderBy(F.desc("month_year"))
 
 
 def member_financial_summary(users: DataFrame, contributions: DataFrame, penalties: DataFrame,
@@ -209,11 +217,11 @@ def label_balance(df: DataFrame) -> DataFrame:
 def monthly_summary_inflation(contributions: DataFrame, penalties: DataFrame,
                               expenses: DataFrame) -> DataFrame:
     """How far the inflated summary balance departs from the true paid balance, per month."""
-    view = monthly_summary(contributions, penalties, expenses, fanout=True).select(
-        "month_year", F.col("monthly_balance").alias("view_balance"))
-    true = monthly_totals_all_months(contributions, penalties, expenses).select(
-        F.col("month").alias("month_year"), F.col("net_balance").alias("true_balance"))
-    return (view.join(true, "month_year", "left")
+    dues, fines, spent = (F.coalesce(F.col(c), F.lit(0)) for c in ("d_paid", "p_paid", "e_paid"))
+    facts = (_month_facts(contributions, penalties, expenses)
+             .withColumn("true_balance", money(dues + fines - spent)))
+    return (_summarize(facts, True, "true_balance")
+            .select("month_year", F.col("monthly_balance").alias("view_balance"), "true_balance")
             .withColumn("inflation", money(F.col("view_balance") - F.col("true_balance"))))
 
 

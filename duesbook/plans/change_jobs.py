@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import norm_enum
 from duesbook.operators import changes as X
-from duesbook.operators.inserts import as_audit_rows, number_audit_events
+from duesbook.operators.prep import distinct_by
+from duesbook.plans.audit_log import append_events
 from duesbook.sources.tables import read_table
-from duesbook.workspace import new_output_dir
+from duesbook.workspace import materialize, new_output_dir
 
 # Fixed change time used by the table-maintenance jobs, so reruns give equal snapshots.
 MAINTENANCE_TIME = datetime(2026, 2, 1, tzinfo=timezone.utc)
@@ -32,10 +34,7 @@ def _applied_edits(spark: SparkSession, root: str):
 def apply_user_updates(spark: SparkSession, root: str) -> DataFrame:
     """Apply queued account edits in order; write the users snapshot and the change audit."""
     users, applied = _applied_edits(spark, root)
-    changes = X.user_change_audit(users, applied)
-    numbered = number_audit_events(read_table(spark, root, "audit_logs"), changes,
-                                   order_by=["created_at", "change_id"])
-    as_audit_rows(numbered).write.mode("append").parquet(new_output_dir(spark, "audit_logs"))
+    append_events(spark, root, X.user_change_audit(users, applied), cause="change_id")
     return _write_read(spark, X.apply_user_updates(users, applied), "users")
 
 
@@ -50,19 +49,23 @@ def delete_members(spark: SparkSession, root: str) -> DataFrame:
     writes new snapshots of the six tables and returns per-table counts."""
     tables = {n: read_table(spark, root, n) for n in X.DELETION_TABLES}
     gone = X.deleted_accounts(read_table(spark, root, "user_deletions"), tables["users"])
-    flagged = X.delete_accounts(tables, gone)
-    written = {}
+    flagged = X.delete_accounts(tables, materialize(gone))
     for name, df in flagged.items():
-        written[name] = _write_read(spark, df, f"deleted_{name}")
-        _write_read(spark, written[name].filter(~F.col("_removed")).drop("_removed", "_nullified"), name)
-    return X.deletion_counts(written)
+        df.filter(~F.col("_removed")).drop("_removed", "_nullified").write.parquet(new_output_dir(spark, name))
+    # Counting reads only ids and references, so the tables are not stored a second time for it.
+    return X.deletion_counts(flagged)
 
 
 def update_rows_changed_only(spark: SparkSession, root: str) -> DataFrame:
-    """Canonicalize the enum columns of the dues ledger as a keyed update: every row
-    gets lower-cased, trimmed status and payment method, and only rows whose values
-    really change are stamped with the maintenance time."""
-    dues = read_table(spark, root, "monthly_contributions").dropDuplicates(["id"])
-    changes = dues.select("id", norm_enum("status").alias("status"),
-                          norm_enum("payment_method").alias("payment_method"))
-    return X.update_rows(dues, changes, key="id", now=F.lit(MAINTENANCE_TIME))
+    """Canonicalize the status and payment method of dues, penalties and expenses as keyed
+    updates: values are lower-cased and trimmed, and only rows whose values really change are
+    stamped with the maintenance time.  Writes new snapshots; returns the two values and the
+    stamp of every row."""
+    parts = []
+    for name in ("monthly_contributions", "penalties", "expenses"):
+        rows = distinct_by(read_table(spark, root, name))
+        changes = rows.select("id", norm_enum("status").alias("status"),
+                              norm_enum("payment_method").alias("payment_method"))
+        updated = _write_read(spark, X.update_rows(rows, changes, now=F.lit(MAINTENANCE_TIME)), name)
+        parts.append(updated.select(F.lit(name).alias("table_name"), "id", "status", "payment_method", "updated_at"))
+    return reduce(DataFrame.unionByName, parts)

@@ -51,6 +51,15 @@ def parse_request_bodies(raw: DataFrame) -> DataFrame:
     return withv.withColumns(fields).select(*PARSED_COLUMNS)
 
 
+def parse_posts(raw: DataFrame, *actions: str) -> DataFrame:
+    """One typed row per distinct POST request for one of ``actions``.
+
+    Copies of a request are identical, so the rest of the log goes before copies are looked for.
+    """
+    typed = parse_request_bodies(raw.filter(F.col("method") == "POST"))
+    return distinct_by(typed.filter(F.col("action").isin(*actions)), "request_id")
+
+
 def parse_requests(raw: DataFrame) -> DataFrame:
     """One typed row per distinct request_id."""
     return parse_request_bodies(distinct_by(raw, "request_id"))

@@ -20,13 +20,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.functions.fold_key import fold_key
-from duesbook.functions.text import strip_white
+from duesbook.functions.text import fold, is_blank, strip_white
 from duesbook.operators.accounts import accounts_by_folded_name, login_outcomes, route_of
 from duesbook.sources.requests import PARSED_COLUMNS, parse_request_bodies
 from duesbook.sources.tables import read_table
 from duesbook.streaming.runner import run_append, run_available, table_stream, unseen_requests
-from duesbook.workspace import materialize, new_output_dir
+from duesbook.workspace import materialize, new_output_dir, path_exists
 
 EVENT_DELAY = "26 hours"
 LATENESS = "1 day"
@@ -64,21 +63,19 @@ def _route_counts(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def _login_attempts(rows: DataFrame, by_name: DataFrame) -> DataFrame:
-    s = _windowed(rows).filter((F.col("method") == "POST") & (F.col("action") == "login"))
-    return login_outcomes(s, None, accounts_by_name=by_name)
-
+LOGIN_KEYS = ["window", "ip_address", "username", "password", "password_ok"]
 
-def _failure_counts(rows: DataFrame, by_name: DataFrame) -> DataFrame:
-    return (_login_attempts(rows, by_name).groupBy("window", "ip_address")
-            .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.count(F.when(~F.col("success"), 1)).alias("failures")))
 
+def _login_counts(rows: DataFrame) -> DataFrame:
+    """Logins per window and address, counted by all that decides their outcome.
 
-def _failed_names(rows: DataFrame, by_name: DataFrame) -> DataFrame:
-    s = _login_attempts(rows, by_name).filter(~F.col("success"))
-    s = s.withColumn("name_key", fold_key(strip_white(F.col("username"))))
-    return s.groupBy("window", "ip_address", "name_key").agg(F.count(F.lit(1)).alias("failures"))
+    Of a password only whether one was given matters, so none is kept.  Accounts are looked
+    up once per counted name, however often a name is tried.
+    """
+    s = _windowed(rows).filter((F.col("method") == "POST") & (F.col("action") == "login"))
+    given = F.when(~is_blank("password"), "given").alias("password")
+    return (s.groupBy("window", "ip_address", "username", given, "password_ok")
+            .agg(F.count(F.lit(1)).alias("attempts")))
 
 
 def _closed_then_open(spark: SparkSession, typed_dir: str, build, keys: list[str], out_dir: str,
@@ -104,7 +101,7 @@ def _closed_then_open(spark: SparkSession, typed_dir: str, build, keys: list[str
     if watermark is not None:
         rows = rows.filter(F.col("ts") >= F.lit(watermark) - F.expr("INTERVAL 1 HOUR"))
     pending = build(rows)
-    if _batches_written(spark, closed_dir):
+    if path_exists(spark, closed_dir):
         closed = spark.read.parquet(closed_dir).drop("batch")
         # Null addresses and names are groups of their own, so keys are compared null-safe.
         done = closed.select(*[F.col(k).alias(f"done_{k}") for k in keys])
@@ -126,43 +123,38 @@ def request_volume(spark: SparkSession, typed_dir: str, out_dir: str, checkpoint
 
 def login_failures(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
                    checkpoint: str) -> DataFrame:
-    # The account lookup is aggregated and checkpointed once, not per micro-batch.
-    by_name = materialize(accounts_by_folded_name(users))
-    got = _closed_then_open(spark, typed_dir, lambda r: _failure_counts(r, by_name),
-                            ["window", "ip_address"], out_dir, checkpoint)
-    return got.select(F.col("window.start").alias("window_start"), "ip_address", "attempts", "failures")
+    counts = _closed_then_open(spark, typed_dir, _login_counts, LOGIN_KEYS, out_dir, checkpoint)
+    failed = F.when(F.col("success"), 0).otherwise(F.col("attempts"))
+    return (login_outcomes(counts, users).groupBy(F.col("window.start").alias("window_start"), "ip_address")
+            .agg(F.sum("attempts").alias("attempts"), F.sum(failed).alias("failures")))
 
 
-def alerts_from_failed_names(per_name: DataFrame, threshold: int = MAX_LOGIN_ATTEMPTS) -> DataFrame:
-    g = (per_name.filter(F.col("ip_address").isNotNull())
-         .groupBy("window", "ip_address")
-         .agg(F.sum("failures").cast("long").alias("failures"),
-              F.count("name_key").alias("accounts")))
-    return (g.filter(F.col("failures") >= threshold)
-            .select(F.col("window.start").alias("window_start"), "ip_address", "failures", "accounts"))
+def alerts_from_counts(logins: DataFrame, accounts_by_name: DataFrame,
+                       threshold: int = MAX_LOGIN_ATTEMPTS) -> DataFrame:
+    """Addresses with at least ``threshold`` failed logins in a window, and how many names they tried."""
+    failed = (login_outcomes(logins.filter(F.col("ip_address").isNotNull()), None, accounts_by_name=accounts_by_name)
+              .filter(~F.col("success")))
+    per_name = (failed.groupBy("window", "ip_address", fold(strip_white(F.col("username"))).alias("name"))
+                .agg(F.sum("attempts").alias("failures")))
+    return (per_name.groupBy(F.col("window.start").alias("window_start"), "ip_address")
+            .agg(F.sum("failures").alias("failures"), F.count("name").alias("accounts"))
+            .filter(F.col("failures") >= threshold))
 
 
 def login_alerts(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
                  checkpoint: str, alerts_dir: str) -> DataFrame:
-    """Alerts are written to ``alerts_dir`` as their windows close (all failed names of a
+    """Alerts are written to ``alerts_dir`` as their windows close (all logins of a
     window close together, so each batch of closed rows holds whole windows)."""
     by_name = materialize(accounts_by_folded_name(users))
 
     def write_alerts(closed: DataFrame, batch_id: int) -> None:
-        alerts_from_failed_names(closed).write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+        alerts_from_counts(closed, by_name).write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
 
-    _closed_then_open(spark, typed_dir, lambda r: _failed_names(r, by_name),
-                      ["window", "ip_address", "name_key"], out_dir, checkpoint, on_closed=write_alerts)
+    _closed_then_open(spark, typed_dir, _login_counts, LOGIN_KEYS, out_dir, checkpoint, on_closed=write_alerts)
     return (spark.read.parquet(alerts_dir)
             .select("window_start", "ip_address", "failures", "accounts"))
 
 
-def _batches_written(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # Jobs: (spark, data_root) -> DataFrame, each a fresh, self-contained run.
 
 def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:

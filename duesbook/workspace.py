@@ -34,6 +34,11 @@ def output_root(spark: SparkSession) -> str:
     return (_conf(spark, "spark.duesbook.outputRoot") or checkpoint_root(spark) + "/duesbook-output").rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -3,12 +3,20 @@ batch and streaming jobs.  Deliberately plain Python: one request after another.
 
 from __future__ import annotations
 
-
-from duesbook.functions.fold_key import fold_text
+import unicodedata
 
 TRIM = " \t\n\r\x00\x0b"
 
 
+def fold_text(value: str | None) -> str | None:
+    """A name as accounts are compared: without case, accents and trailing spaces."""
+    if value is None:
+        return None
+    decomposed = unicodedata.normalize("NFKD", value.casefold())
+    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return unicodedata.normalize("NFC", stripped).rstrip(" ")
+
+
 def blank(v):
     return v is None or v.strip(TRIM) in ("", "0")
 

@@ -7,9 +7,9 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from duesbook.functions.fold_key import fold_text
 from duesbook.operators import changes as X
 from duesbook.sources.tables import MONTHLY_CONTRIBUTIONS, read_table
+from tests.bruteforce import fold_text
 from tests.conftest import data_root
 from tests.test_reports_golden import _frame
 
@@ -99,12 +99,19 @@ def test_cascade_and_nullify_leave_no_references(spark):
 
 
 def test_enum_canonicalization_stamps_only_changed_rows(spark):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
     from duesbook.plans import change_jobs
 
     root = data_root("odd")
     out = change_jobs.update_rows_changed_only(spark, root)
-    raw = read_table(spark, root, "monthly_contributions").dropDuplicates(["id"])
-    j = out.alias("o").join(raw.alias("r"), "id")
+    raw = reduce(DataFrame.unionByName, [
+        read_table(spark, root, t).dropDuplicates(["id"])
+        .select(F.lit(t).alias("table_name"), "id", "status", "payment_method", "updated_at")
+        for t in ("monthly_contributions", "penalties", "expenses")])
+    j = out.alias("o").join(raw.alias("r"), ["table_name", "id"])
     changed = (~F.col("r.status").eqNullSafe(F.lower(F.rtrim("r.status")))
                | ~F.col("r.payment_method").eqNullSafe(F.lower(F.rtrim("r.payment_method"))))
     stamped = F.col("o.updated_at") == F.lit(change_jobs.MAINTENANCE_TIME)

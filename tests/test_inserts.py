@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from duesbook.functions.text import cleanse_nested
 from duesbook.operators.inserts import append_audit, apply_defaults, insert_rows
-from duesbook.sources.tables import AUDIT_LOGS, EXPENSES, PENALTIES
+from duesbook.sources.tables import AUDIT_LOGS, EXPENSES, PENALTIES, USERS
 
 NOW = dt.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -39,6 +39,25 @@ def test_insert_rows_checks_rules_and_numbers_accepted_rows(spark):
     assert rej == [(2, "payment_method", "enum"), (3, "penalty_type", "not_null")]
 
 
+def test_insert_rows_rejects_unknown_accounts_and_taken_names(spark):
+    # Made-up accounts for the test.
+    users = spark.createDataFrame([(1, "Ana"), (2, "ben")], "id long, username string")
+    day = dt.date(2024, 1, 31)
+    fines = spark.createDataFrame([(1, "2024-02", 2, "late", D("2.00"), day), (2, "2024-02", 9, "late", D("2.00"), day)],
+                                  "seq long, month_year string, member_id long, penalty_type string, amount decimal(10,2), due_date date")
+    accepted, rejects = insert_rows(spark.createDataFrame([(7,)], "id long"), fines, PENALTIES, ["seq"], F.lit(NOW), users)
+    assert [(r.id, r.member_id) for r in accepted.collect()] == [(8, 2)]
+    assert [(r.seq, r.column_name, r.reason) for r in rejects.collect()] == [(2, "member_id", "foreign_key")]
+
+    new = spark.createDataFrame([
+        (1, "ÁNA ", "x", "A"), (2, "cy", None, "C"), (3, "Cy", "x", "C"), (4, "cy", "x", "C"), (5, "dee", "x", "D")],
+        "seq long, username string, password string, full_name string")
+    accepted, rejects = insert_rows(users, new, USERS, ["seq"], F.lit(NOW), users)
+    assert [(r.id, r.username) for r in accepted.orderBy("id").collect()] == [(3, "Cy"), (4, "dee")]
+    assert sorted((r.seq, r.column_name, r.reason) for r in rejects.collect()) == [
+        (1, "username", "unique"), (2, "password", "not_null"), (4, "username", "unique")]
+
+
 def test_append_audit_continues_ids(spark):
     audit = spark.createDataFrame([(41, "login")], "id long, action string")
     events = spark.createDataFrame([(1, 5, "ana", "login", NOW), (2, 6, "ben", "logout", NOW)],
