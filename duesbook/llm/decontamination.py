@@ -2,8 +2,8 @@
 
 Texts are cut into overlapping passages, each a TF-IDF vector over the benchmark's words.
 A randomised SVD, whose sketch every partition adds to, gives a small latent space in which
-passages and benchmark items are compared by cosine.  Passages near an item are then checked
-word by word: how much of the item appears in order (longest common subsequence), and
+passages are projected on benchmark items, or on pieces of long ones.  Passages that reach far
+enough along an item are then checked word by word against all of it: how much of the item appears in order (longest common subsequence), and
 whether its answer, the last sentence, is there.  Light paraphrases still pass the first
 test, chance likeness fails the second.
 """
@@ -23,13 +23,13 @@ from duesbook.llm.common import read, row_key, utf8
 from duesbook.workspace import materialize
 
 STEP, STEPS = 16, 3  # a passage is three steps of sixteen words; passages start at every step
+PASSAGE = STEP * STEPS
 RANK = 256
-RAREST = 8  # words of each item that stand for it in the latent space
-NEAR = 0.35  # least cosine of a candidate
-HELD = 0.4  # least part of the item's own length that a candidate has in the item's direction
+RAREST = 8  # words of each piece of an item that stand for it in the latent space
+HELD = 0.4  # least part of the piece's own length that a candidate has in the piece's direction
 ORDERED_SHARE = 0.7  # of an item's words, in order
 ANSWER_SHARE = 0.5  # of the answer's words
-# Items compared in one pass over the texts; a larger benchmark takes more passes.
+# Items compared in one pass over the texts, long ones counted by their pieces; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 2_000
 MAX_BROADCAST_LEAKS = 1_000_000
 
@@ -109,8 +109,28 @@ def _embed(words: np.ndarray, step: np.ndarray, doc: np.ndarray, vectors: np.nda
     return out
 
 
-def _weights(numbered: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency over all texts of each item's rarest words, 0 for the others.
+@dataclass(frozen=True)
+class Block:
+    """Pieces of items that are searched together, in a latent space of their own."""
+
+    items: list[int]  # number of the item each piece is from
+    pieces: list[np.ndarray]
+    weight: np.ndarray  # of each word of the benchmark
+
+
+def _pieces(items: Items) -> list[tuple[int, np.ndarray]]:
+    """Every item in pieces that one passage can hold; those of a long item overlap by half."""
+    out = []
+    for i, words in enumerate(items.words):
+        last = max(len(words) - PASSAGE, 0)
+        starts = np.linspace(0, last, -(-last // (PASSAGE // 2)) + 1).astype(int)
+        out.extend((i, words[at:at + PASSAGE]) for at in starts)
+    return out
+
+
+def _blocks(numbered: DataFrame, items: Items) -> list[Block]:
+    """Pieces by how much their words weigh: the inverse document frequency over all texts of
+    each piece's rarest words, 0 for the others.
 
     Dividing by the root of the frequency keeps frequent words from filling the latent space.
     """
@@ -129,24 +149,31 @@ def _weights(numbered: DataFrame, items: Items) -> np.ndarray:
         found[r.word] = r.n
     weight = np.log((total + 1) / (found + 1)) / np.sqrt(found + 1)
     weight = np.maximum(weight, 1e-6)
-    telling = np.zeros(n_words + 1, dtype=bool)
-    for words in items.words:
-        words = np.unique(words)
-        telling[words[np.argsort(found[words], kind="stable")[:RAREST]]] = True
-    return np.where(telling, weight, 0.0)
-
-
-def _latent_space(numbered: DataFrame, items: Items, weight: np.ndarray, seed: int = 0) -> np.ndarray:
+    levels: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+    for i, piece in _pieces(items):
+        words = np.unique(piece)
+        telling = words[np.argsort(found[words], kind="stable")[:RAREST]]
+        levels.setdefault(0, []).append((i, piece, telling))
+    blocks = []
+    for _, members in sorted(levels.items()):
+        used = np.zeros(n_words + 1, dtype=bool)
+        used[np.concatenate([telling for *_, telling in members])] = True
+        blocks.append(Block([i for i, *_ in members], [piece for _, piece, _ in members], np.where(used, weight, 0.0)))
+    return blocks
+
+
+def _latent_space(numbered: DataFrame, block: Block, seed: int = 0) -> np.ndarray:
     """Word vectors of the latent space: right singular vectors of the passage matrix.
 
     One pass: each partition adds its passages' share of A'AS for a random sketch S drawn from
     the items' own span, and the Nystrom formula turns the sum into singular vectors.
     """
+    weight = block.weight
     n = len(weight)
-    rank = min(RANK, len(items.ids), int((weight > 0).sum()))
+    rank = min(RANK, len(block.pieces), int((weight > 0).sum()))
     rng = np.random.default_rng(seed)
-    rows = np.zeros((len(items.ids), n))
-    for i, w in enumerate(items.words):
+    rows = np.zeros((len(block.pieces), n))
+    for i, w in enumerate(block.pieces):
         np.add.at(rows[i], w, weight[w])
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
     sketch = np.linalg.qr(rows.T @ rng.normal(size=(len(rows), rank)))[0]
@@ -205,28 +232,32 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
 
 def _search(numbered: DataFrame, items: Items) -> DataFrame:
     """doc_id, row_key and the item a text holds most of, with the share of it in order."""
-    weight = _weights(numbered, items)
     if not items.ids:
         return numbered.select("doc_id", "row_key", F.lit(None).cast("string").alias("item"), F.lit(0.0).alias("share"))
-    vectors = _latent_space(numbered, items, weight)
-    latent = np.array([vectors[w].sum(axis=0) for w in items.words])
-    size = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    latent /= size
+    spaces = []
+    for block in _blocks(numbered, items):
+        vectors = _latent_space(numbered, block)
+        latent = np.array([vectors[w].sum(axis=0) for w in block.pieces])
+        size = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        spaces.append((block, vectors, latent / size, size))
+
+    def candidates(docs: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """Text, start of the passage in it, and item that the passage may hold a piece of."""
+        for block, vectors, latent, size in spaces:
+            words, step, doc, place = _passages(docs, block.weight)
+            passages = _embed(words, step, doc, vectors)
+            able = np.flatnonzero(np.linalg.norm(passages, axis=1) >= HELD * size.min())  # a shorter one reaches no piece
+            near = np.argwhere(passages[able] @ latent.T >= HELD * size.T)
+            for p, i in near.tolist():
+                yield int(doc[able[p]]), int(place[able[p]]) * STEP, block.items[i]
 
     def look(batch: pd.DataFrame) -> tuple[list, list[float]]:
         docs = _read_numbers(batch)
-        words, step, doc, place = _passages(docs, weight)
-        passages = _embed(words, step, doc, vectors)
-        length = np.linalg.norm(passages, axis=1)
-        able = np.flatnonzero(length >= HELD * size.min())  # a shorter one cannot reach any item
-        near = np.argwhere(passages[able] @ latent.T >= np.maximum(NEAR * length[able, None], HELD * size.T))
         best: list = [None] * len(docs)
         share = [0.0] * len(docs)
-        for p, i in near.tolist():
-            p = able[p]
-            d, item = int(doc[p]), items.words[i]
-            start = int(place[p]) * STEP
-            part = docs[d][max(start - len(item), 0):start + STEP * STEPS + len(item)]
+        for d, start, i in dict.fromkeys(candidates(docs)):
+            item = items.words[i]
+            part = docs[d][max(start - len(item), 0):start + PASSAGE + len(item)]
             if len(items.answers[i].intersection(part.tolist())) < ANSWER_SHARE * len(items.answers[i]):
                 continue
             part = _densest(part, item)
@@ -264,7 +295,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS
 
     Null and empty texts contain nothing; items without words are never found.
     """
-    n = benchmark.count()
+    pieces = F.greatest(F.lit(1), F.ceil(F.size(F.split("text", r"[\p{ASCII}&&\P{Alnum}]+")) * 2 / PASSAGE) - 1)
+    n = benchmark.agg(F.sum(pieces)).first()[0] or 0
     parts = max(1, -(-n // items_at_once))
     kind = benchmark.schema["item_id"].dataType
     found = None

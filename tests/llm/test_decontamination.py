@@ -48,3 +48,18 @@ def test_leaks_and_paraphrases(spark):
     assert clean.columns == docs.columns and clean.count() == 320 + 3
     assert D.drop_contaminated(docs, bench.where("false")).count() == len(rows)
     assert D.drop_contaminated(docs.where("false"), bench).count() == 0
+
+
+def test_long_items_copied_word_for_word(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return " ".join("the" if rng.random() < 0.3 else f"w{rng.randrange(4000)}" for _ in range(n))
+
+    items = [words(n) for n in (200, 800) * 5]
+    docs = spark.createDataFrame([(i, f"{words(100)} {items[i] if i < 10 else ''} {words(100)}") for i in range(60)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for at_once in (2_000, 20):
+        got = {r.doc_id: r.item_id for r in D.find_leaks(docs, bench, at_once).collect()}
+        assert got == {i: i if i < 10 else None for i in range(60)}
