@@ -26,6 +26,7 @@ STEP, STEPS = 16, 3  # a passage is three steps of sixteen words; passages start
 PASSAGE = STEP * STEPS
 RANK = 256
 RAREST = 8  # words of each piece of an item that stand for it in the latent space
+SPREAD = 4  # pieces searched together differ less than so many times in weight
 HELD = 0.4  # least part of the piece's own length that a candidate has in the piece's direction
 ORDERED_SHARE = 0.7  # of an item's words, in order
 ANSWER_SHARE = 0.5  # of the answer's words
@@ -133,6 +134,8 @@ def _blocks(numbered: DataFrame, items: Items) -> list[Block]:
     each piece's rarest words, 0 for the others.
 
     Dividing by the root of the frequency keeps frequent words from filling the latent space.
+    An item that very many texts share then weighs next to nothing, so it is kept apart from
+    rarer ones, whose words would outweigh it wherever they stand beside it.
     """
     n_words = len(items.vocabulary)
 
@@ -149,11 +152,13 @@ def _blocks(numbered: DataFrame, items: Items) -> list[Block]:
         found[r.word] = r.n
     weight = np.log((total + 1) / (found + 1)) / np.sqrt(found + 1)
     weight = np.maximum(weight, 1e-6)
+    heaviest = weight[found > 0].max(initial=1e-6)  # in any text
     levels: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
     for i, piece in _pieces(items):
         words = np.unique(piece)
         telling = words[np.argsort(found[words], kind="stable")[:RAREST]]
-        levels.setdefault(0, []).append((i, piece, telling))
+        level = int(np.log(max(heaviest / np.linalg.norm(weight[telling]), 1.0)) / np.log(SPREAD))
+        levels.setdefault(level, []).append((i, piece, telling))
     blocks = []
     for _, members in sorted(levels.items()):
         used = np.zeros(n_words + 1, dtype=bool)

@@ -63,3 +63,18 @@ def test_long_items_copied_word_for_word(spark):
     for at_once in (2_000, 20):
         got = {r.doc_id: r.item_id for r in D.find_leaks(docs, bench, at_once).collect()}
         assert got == {i: i if i < 10 else None for i in range(60)}
+
+
+def test_item_that_a_third_of_the_texts_hold(spark):
+    items = [" ".join(f"item{i}word{j}" for j in range(8 if i else 40)) for i in range(11)]
+    rows = []
+    for i in range(300):
+        text = " ".join(f"own{i}word{j}" for j in range(30))
+        if i % 3 == 0:
+            beside = f"item{1 + i // 30}word{i % 8}"  # a rare word of another item
+            text = f"{text} {beside} {items[0]} {beside} {text}"
+        rows.append((i, text))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {r.doc_id: r.item_id for r in D.find_leaks(docs, bench).collect()}
+    assert got == {i: 0 if i % 3 == 0 else None for i in range(300)}
