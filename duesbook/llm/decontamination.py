@@ -5,7 +5,7 @@ A randomised SVD, whose sketch every partition adds to, gives a small latent spa
 passages are projected on benchmark items, or on pieces of long ones.  Passages that reach far
 enough along an item are then checked word by word against all of it: how much of the item appears in order (longest common subsequence), and
 whether its answer, the last sentence, is there.  Light paraphrases still pass the first
-test, chance likeness fails the second.
+test, chance likeness fails the second; an almost whole item needs no answer.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SPREAD = 4  # pieces searched together differ less than so many times in weight
 HELD = 0.4  # least part of the piece's own length that a candidate has in the piece's direction
 ORDERED_SHARE = 0.7  # of an item's words, in order
 ANSWER_SHARE = 0.5  # of the answer's words
+WHOLE_SHARE = 0.9  # of an item's words, in order: a copy whatever became of the answer
 # Items compared in one pass over the texts, long ones counted by their pieces; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 2_000
 MAX_BROADCAST_LEAKS = 1_000_000
@@ -263,11 +264,9 @@ def _search(numbered: DataFrame, items: Items) -> DataFrame:
         for d, start, i in dict.fromkeys(candidates(docs)):
             item = items.words[i]
             part = docs[d][max(start - len(item), 0):start + PASSAGE + len(item)]
-            if len(items.answers[i].intersection(part.tolist())) < ANSWER_SHARE * len(items.answers[i]):
-                continue
-            part = _densest(part, item)
-            found = common_subsequence(item, part) / len(item)
-            if found >= ORDERED_SHARE and found > share[d]:
+            answered = len(items.answers[i].intersection(part.tolist())) >= ANSWER_SHARE * len(items.answers[i])
+            found = common_subsequence(item, _densest(part, item)) / len(item)
+            if found >= (ORDERED_SHARE if answered else WHOLE_SHARE) and found > share[d]:
                 best[d], share[d] = str(items.ids[i]), found
         return best, share
 

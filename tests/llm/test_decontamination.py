@@ -78,3 +78,16 @@ def test_item_that_a_third_of_the_texts_hold(spark):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {r.doc_id: r.item_id for r in D.find_leaks(docs, bench).collect()}
     assert got == {i: 0 if i % 3 == 0 else None for i in range(300)}
+
+
+def test_copy_with_any_one_word_changed(spark):
+    item = [*(f"w{i}" for i in range(20)), "right"]
+    rows = []
+    for i in range(len(item)):
+        words = [*item[:i], "other", *item[i + 1:]]
+        rows.append((i, f"{' '.join(words[:-1])}. {words[-1]}."))
+    rows.append((100, " ".join(item[:16])))  # neither almost whole nor with its answer
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, f"{' '.join(item[:-1])}. {item[-1]}.")], "item_id long, text string")
+    got = {r.doc_id: r.item_id for r in D.find_leaks(docs, bench).collect()}
+    assert got == {i: 7 for i in range(len(item))} | {100: None}
