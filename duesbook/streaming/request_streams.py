@@ -8,15 +8,15 @@ state grows.  The windowed reports stream that typed table.
 Windows are tumbling UTC hours of ``ts``.  A row is late, and ignored, when it
 was received more than one day after its window ended; that rule is applied per
 row, so results do not depend on batching.  The event-time watermark on ``ts``
-is 26 hours, which keeps every row the rule accepts (the log arrives in
-``received_at`` order) while letting Spark finalize windows: they are emitted in
+is 26 hours, which keeps every row the rule accepts while the log arrives in
+``received_at`` order and lets Spark finalize windows: they are emitted in
 append mode, once each, when the watermark passes them, and their state is dropped.
+When an older file arrives after newer ones, the windows it adds to are counted anew
+from the typed table.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +63,6 @@ def _route_counts(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-LOGIN_KEYS = ["window", "ip_address", "username", "password", "password_ok"]
-
-
 def _login_counts(rows: DataFrame) -> DataFrame:
     """Logins per window and address, counted by all that decides their outcome.
 
@@ -78,52 +75,80 @@ def _login_counts(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("attempts")))
 
 
-def _closed_then_open(spark: SparkSession, typed_dir: str, build, keys: list[str], out_dir: str,
+def _recount_late(rows: DataFrame, build, batches: list[int], read_at) -> DataFrame | None:
+    """Whole windows, counted by ``build``, that the watermark ``read_at`` had passed before rows
+    of the typed ``batches`` came for them; None if there are none."""
+    added = _windowed(rows.filter(F.col("batch").isin(batches)))
+    if read_at is not None:
+        added = added.filter(F.col("window.end") <= F.lit(read_at))
+    touched = materialize(added.select(F.col("window").alias("touched")).distinct())
+    span = touched.agg(F.min("touched.start").alias("first"), F.max("touched.end").alias("last")).first()
+    if span["first"] is None:
+        return None
+    rows = rows.filter((F.col("ts") >= F.lit(span["first"])) & (F.col("ts") < F.lit(span["last"])))
+    return build(rows).join(touched, F.col("window") == F.col("touched"), "left_semi")
+
+
+def _closed_then_open(spark: SparkSession, typed_dir: str, build, out_dir: str,
                       checkpoint: str, on_closed=None) -> DataFrame:
     """Run ``build`` over the typed stream in append mode, so each window is written
-    once, when the watermark has passed it; then complete the windows that are still
-    open because the input ran out.
+    once, when the watermark has passed it; count anew the closed windows that rows came
+    for too late; then complete the windows that are still open because the input ran out.
 
     Open windows are recomputed in batch from the rows of the last hour before the
     final watermark onward, which bounds that work by the watermark delay rather
     than by the history.  ``on_closed(rows, batch_id)`` sees each batch of closed
-    windows as it is emitted (and, with batch id -1, the windows completed at the end).
+    windows as it is emitted, with batch id -1 the windows completed at the end, and with
+    ids from -2 down those counted anew, later ones lower.
     """
-    closed_dir = f"{out_dir}/closed"
+    closed_dir, late_dir, counted_dir = f"{out_dir}/closed", f"{out_dir}/late", f"{out_dir}/counted"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{closed_dir}/batch={batch_id}")
         if on_closed is not None:
             on_closed(spark.read.parquet(f"{closed_dir}/batch={batch_id}"), batch_id)
 
-    watermark = run_append(build(_typed_stream(spark, typed_dir)), checkpoint, emit)
+    # Typed batches no finished run has counted; listed first, so one that arrives meanwhile is looked at next time.
+    stored = {r.batch for r in spark.read.parquet(typed_dir).select("batch").distinct().collect()}
+    counted = {r.batch for r in spark.read.parquet(counted_dir).collect()} if path_exists(spark, counted_dir) else set()
+    new = sorted(stored - counted)
+    watermark, read_at = run_append(build(_typed_stream(spark, typed_dir)), checkpoint, emit)
     rows = spark.read.parquet(typed_dir)
+    if new and (read_at is None or read_at.timestamp() > 0):  # a first run has no watermark to be late for
+        late = _recount_late(rows, build, new, read_at)
+        if late is not None:
+            late.write.mode("overwrite").parquet(f"{late_dir}/batch={new[-1]}")
+            if on_closed is not None:
+                on_closed(spark.read.parquet(f"{late_dir}/batch={new[-1]}"), -2 - new[-1])
+
+    closed = spark.read.parquet(closed_dir).drop("batch") if path_exists(spark, closed_dir) else None
+    if path_exists(spark, late_dir):
+        late = spark.read.parquet(late_dir)
+        last = late.groupBy("window").agg(F.max("batch").alias("batch"))
+        late = late.join(last, ["window", "batch"], "left_semi").drop("batch")
+        closed = late if closed is None else closed.join(last, "window", "left_anti").unionByName(late)
     if watermark is not None:
         rows = rows.filter(F.col("ts") >= F.lit(watermark) - F.expr("INTERVAL 1 HOUR"))
     pending = build(rows)
-    if path_exists(spark, closed_dir):
-        closed = spark.read.parquet(closed_dir).drop("batch")
-        # Null addresses and names are groups of their own, so keys are compared null-safe.
-        done = closed.select(*[F.col(k).alias(f"done_{k}") for k in keys])
-        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"done_{k}")) for k in keys])
-        pending = pending.join(done, same, "left_anti")
-    else:
-        closed = None
+    if closed is not None:  # all rows of a window close together
+        pending = pending.join(closed.select("window").distinct(), "window", "left_anti")
     pending.write.mode("overwrite").parquet(f"{out_dir}/completed")
     completed = spark.read.parquet(f"{out_dir}/completed")
     if on_closed is not None:
         on_closed(completed, -1)
+    if new:
+        spark.createDataFrame([(b,) for b in new], "batch int").coalesce(1).write.mode("append").parquet(counted_dir)
     return completed if closed is None else closed.unionByName(completed)
 
 
 def request_volume(spark: SparkSession, typed_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
-    got = _closed_then_open(spark, typed_dir, _route_counts, ["window", "route"], out_dir, checkpoint)
+    got = _closed_then_open(spark, typed_dir, _route_counts, out_dir, checkpoint)
     return got.select(F.col("window.start").alias("window_start"), "route", "requests")
 
 
 def login_failures(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
                    checkpoint: str) -> DataFrame:
-    counts = _closed_then_open(spark, typed_dir, _login_counts, LOGIN_KEYS, out_dir, checkpoint)
+    counts = _closed_then_open(spark, typed_dir, _login_counts, out_dir, checkpoint)
     failed = F.when(F.col("success"), 0).otherwise(F.col("attempts"))
     return (login_outcomes(counts, users).groupBy(F.col("window.start").alias("window_start"), "ip_address")
             .agg(F.sum("attempts").alias("attempts"), F.sum(failed).alias("failures")))
@@ -144,15 +169,17 @@ def alerts_from_counts(logins: DataFrame, accounts_by_name: DataFrame,
 def login_alerts(spark: SparkSession, typed_dir: str, users: DataFrame, out_dir: str,
                  checkpoint: str, alerts_dir: str) -> DataFrame:
     """Alerts are written to ``alerts_dir`` as their windows close (all logins of a
-    window close together, so each batch of closed rows holds whole windows)."""
+    window close together, so each batch of closed rows holds whole windows).  Of a window
+    counted anew the last alerts hold."""
     by_name = materialize(accounts_by_folded_name(users))
 
     def write_alerts(closed: DataFrame, batch_id: int) -> None:
         alerts_from_counts(closed, by_name).write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
 
-    _closed_then_open(spark, typed_dir, _login_counts, LOGIN_KEYS, out_dir, checkpoint, on_closed=write_alerts)
-    return (spark.read.parquet(alerts_dir)
-            .select("window_start", "ip_address", "failures", "accounts"))
+    _closed_then_open(spark, typed_dir, _login_counts, out_dir, checkpoint, on_closed=write_alerts)
+    latest = F.max_by(F.struct("failures", "accounts"), F.greatest(-F.col("batch"), F.lit(0))).alias("latest")
+    return (spark.read.parquet(alerts_dir).groupBy("window_start", "ip_address").agg(latest)
+            .select("window_start", "ip_address", "latest.failures", "latest.accounts"))
 
 
 # Jobs: (spark, data_root) -> DataFrame, each a fresh, self-contained run.

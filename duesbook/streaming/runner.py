@@ -64,10 +64,11 @@ def run_available(query_builder) -> None:
         raise q.exception()
 
 
-def run_append(df: DataFrame, checkpoint: str, on_batch) -> object:
+def run_append(df: DataFrame, checkpoint: str, on_batch) -> tuple:
     """Run a windowed aggregation in append mode (each window delivered once, after the
     watermark passes it) through ``on_batch(rows, batch_id)``; returns the event-time
-    watermark the last micro-batch ran with (a timestamp), or None without data."""
+    watermarks (timestamps) that the last micro-batch and the last one with new rows ran
+    with, each None if there was no such batch."""
     import datetime as dt
 
     q = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
@@ -75,9 +76,9 @@ def run_append(df: DataFrame, checkpoint: str, on_batch) -> object:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    marks = [p.get("eventTime", {}).get("watermark") for p in q.recentProgress]
-    marks = [m for m in marks if m]
-    if not marks:
-        return None
-    latest = max(marks)
-    return dt.datetime.strptime(latest, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+
+    def latest(progress: list) -> dt.datetime | None:
+        marks = [m for p in progress if (m := p.get("eventTime", {}).get("watermark"))]
+        return dt.datetime.strptime(max(marks), "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc) if marks else None
+
+    return latest(q.recentProgress), latest([p for p in q.recentProgress if p["numInputRows"]])

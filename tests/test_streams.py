@@ -166,3 +166,22 @@ def test_same_batch_registration_is_visible_only_afterwards(spark):
                    2: (True, "Registration successful! You can now login.", high + 1),
                    3: (True, "Login successful", high + 1),
                    4: (True, None, high + 1)}
+
+
+def test_windows_count_files_that_arrive_after_newer_ones(spark):
+    src, dst = data_root("sf0.001"), tempfile.mkdtemp(prefix="run-")
+    tmp, files = _split_copy(spark, src, dst, "requests", 5, "received_at")
+    work = tempfile.mkdtemp(prefix="run-")
+    users = read_table(spark, src, "users")
+    for run in ([1, 2], [0], [3, 4]):
+        _publish(tmp, [files[i] for i in run], dst, "requests")
+        request_streams.ingest_requests(spark, dst, f"{work}/typed", f"{work}/typed_progress")
+        volume = request_streams.request_volume(spark, f"{work}/typed", f"{work}/volume", f"{work}/volume_progress")
+        alerts = request_streams.login_alerts(spark, f"{work}/typed", users, f"{work}/logins", f"{work}/logins_progress",
+                                              f"{work}/alerts")
+        rows = spark.read.parquet(f"{work}/typed")
+        want = request_streams._route_counts(rows).select("window.start", "route", "requests")
+        assert sorted(volume.collect()) == sorted(want.collect())
+        want = request_streams.alerts_from_counts(request_streams._login_counts(rows),
+                                                  request_streams.accounts_by_folded_name(users))
+        assert sorted(alerts.collect()) == sorted(want.collect())
