@@ -29,6 +29,8 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li ma
 summary table tbody td tfoot th thead tr ul""".split())
 # Elements whose content is never text of the page.
 UNREAD = frozenset("script style noscript template svg math iframe object select textarea button title head".split())
+IN_HEAD = frozenset("base basefont bgsound link meta".split())  # besides those in RAW
+IN_SELECT = frozenset("option hr".split())
 RAW = frozenset("script style noscript template iframe textarea title svg math".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog header".split())
 BOILERPLATE_NAMES = re.compile(
@@ -53,12 +55,23 @@ class Block:
     linked: int  # characters inside links
 
 
+def _has_end(html: str, name: str, at: int) -> bool:
+    """Whether the element opened before ``at`` has an end tag of its own; of these only objects nest."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){name}[\s/>]", re.I).finditer(html, at):
+        depth += -1 if tag[1] else 1
+        if depth == 0 or name != "object":
+            break
+    return depth == 0
+
+
 def read_blocks(html: str) -> list[Block]:
     """Blocks in page order, entities decoded, each run of white space one space."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, its number, its hint
     pieces: list[str] = []
-    leaf, links, linked, elements, unread = "", 0, 0, 0, 0
+    leaf, links, linked, elements = "", 0, 0, 0
+    unread, ends = "", True  # the open element that is not read, and whether its end tag is there
 
     def finish() -> None:
         nonlocal linked
@@ -71,8 +84,10 @@ def read_blocks(html: str) -> list[Block]:
     at, end = 0, len(html)
     while at < end:
         sign = html.find("<", at)
-        if sign != at and not unread:
-            piece = html[at:sign if sign >= 0 else end]
+        piece = html[at:sign if sign >= 0 else end]
+        if unread == "head" and piece.strip():  # text ends a head
+            unread = ""
+        if piece and not unread:
             pieces.append(piece)
             linked += len(piece) if links else 0
         if sign < 0:
@@ -97,10 +112,14 @@ def read_blocks(html: str) -> list[Block]:
         if name in RAW:
             continue
         if name in UNREAD:
-            unread = 0 if closing else 1
+            if closing:
+                unread = "" if name == unread else unread
+            elif not unread or unread == "head" or not ends:
+                unread, ends = name, name == "head" or _has_end(html, name, at)
             continue
-        if name == "body":
-            unread = 0
+        if (name == "body" or unread == "head" and name not in IN_HEAD
+                or not ends and name in BLOCKS and not (unread == "select" and name in IN_SELECT)):
+            unread, ends = "", True
         if name == "a":
             links = 0 if closing else 1
         elif name == "br":

@@ -56,3 +56,14 @@ def test_table(spark):
     got = H.extract_text(pages).select("page.page_id", "text").collect()
     assert sorted((r.page_id, r.text) for r in got) == [(1, "\n\n".join(WANTED))] * 2 + [(2, "")]
     assert H.extract_text(pages.where("false")).count() == 0
+
+
+def test_left_out_end_tags():
+    def texts(html):
+        return [b.text for b in H.read_blocks(html)]
+
+    assert texts("<html><head><meta charset=utf-8><title>T</title><p>One.<p>Two.") == ["One.", "Two."]
+    assert texts("<head><title>T</title>\nBare text.") == ["Bare text."]
+    for name in ("button", "select", "object"):
+        assert texts(f"<div><{name}>no</div><p>One.</p><{name}>no</{name}><p>Two.</p>") == ["One.", "Two."]
+    assert texts("<button><div>no</div></button><select><option>no<option>no</select><p>One.</p>") == ["One."]
