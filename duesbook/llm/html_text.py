@@ -34,15 +34,20 @@ IN_SELECT = frozenset("option hr".split())
 RAW = frozenset("script style noscript template iframe textarea title svg math".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog header".split())
 BOILERPLATE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"(?i)(?:^|[\s_-])(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|replies|respond|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|header|masthead|related|"
     r"recommended|share|social|login|search|copyright|toolbar|pagination|skip)(?=$|[\s_-])")
+# Names of places with prose, even articles, that is not the page's own.
+OTHER_PROSE = re.compile(
+    r"(?i)(?:^|[\s_-])(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond|"
+    r"related|recommended)(?=$|[\s_-])")
 HOLDS_TEXT = frozenset(("article", "main"))
 
 TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 HINT = 4.0  # weight of what the elements around a block say
+NAMED = 0.7  # part of it that a class name or id has: sure signs of content outweigh it
 SAME_PARENT, OTHER_PARENT = 1.5, 0.25
 
 
@@ -50,7 +55,7 @@ SAME_PARENT, OTHER_PARENT = 1.5, 0.25
 class Block:
     text: str
     parent: int  # number of the element that holds it
-    hint: int  # 1 inside an article, -1 inside boilerplate, 0 if neither
+    hint: float  # 1 inside an article, -1 inside boilerplate, -NAMED if only a name says so, 0 if neither
     heading: bool
     linked: int  # characters inside links
 
@@ -68,7 +73,7 @@ def _has_end(html: str, name: str, at: int) -> bool:
 def read_blocks(html: str) -> list[Block]:
     """Blocks in page order, entities decoded, each run of white space one space."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, its number, its hint
+    stack: list[tuple[str, int, float]] = [("", 0, 0)]  # element, its number, its hint
     pieces: list[str] = []
     leaf, links, linked, elements = "", 0, 0, 0
     unread, ends = "", True  # the open element that is not read, and whether its end tag is there
@@ -141,14 +146,16 @@ def read_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _hint(name: str, attributes: str, stack: list[tuple[str, int, int]]) -> int:
+def _hint(name: str, attributes: str, stack: list[tuple[str, int, float]]) -> float:
     above = stack[-1][2]
     named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    if above < 0 or named and BOILERPLATE_NAMES.search(named) and name not in ("html", "body", "article", "main"):
+    if above == -1 or name in BOILERPLATE and not (name == "header" and above > 0):  # an article's own header holds its title
         return -1
-    if name in BOILERPLATE and not (name == "header" and above > 0):  # an article's own header holds its title
-        return -1
-    return 1 if name in HOLDS_TEXT else above
+    if name in HOLDS_TEXT:  # whatever the wrappers around it are called
+        return 1
+    if named and name not in ("html", "body") and BOILERPLATE_NAMES.search(named):
+        return -1 if OTHER_PROSE.search(named) else -NAMED
+    return above
 
 
 def block_features(block: Block) -> list[float]:
@@ -244,7 +251,7 @@ def main_text(html: str | None, model: Logistic) -> str:
 
 def fit(pages: DataFrame, key: str = "url", max_pages: int = MAX_TRAINING_PAGES) -> Logistic:
     """Learn what content looks like from blocks that the page's own elements give away."""
-    fields = "x array<double>, hint int"
+    fields = "x array<double>, hint double"
 
     def known(batches):
         for batch in batches:

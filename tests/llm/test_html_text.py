@@ -67,3 +67,11 @@ def test_left_out_end_tags():
     for name in ("button", "select", "object"):
         assert texts(f"<div><{name}>no</div><p>One.</p><{name}>no</{name}><p>Two.</p>") == ["One.", "Two."]
     assert texts("<button><div>no</div></button><select><option>no<option>no</select><p>One.</p>") == ["One."]
+
+
+def test_article_in_wrappers_named_like_boilerplate():
+    for name in ("site has-sidebar", "no-sidebar", "with-menu", "page sidebar"):
+        page = f'<div class="{name}"><nav>Menu</nav><article><p>The text.</p></article><div class="sidebar">Side.</div></div>'
+        assert H.main_text(page, plain()) == "The text."
+    comments = '<article><p>The text.</p></article><div class="comments"><article><p>I liked it.</p></article></div>'
+    assert H.main_text(comments, plain()) == "The text."
