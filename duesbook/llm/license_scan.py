@@ -1,7 +1,7 @@
 """Licence statements in texts, found through a positional index of rare words.
 
-Licence templates are indexed by their rarest words, rarity being measured on the texts
-themselves.  Where a text holds such a word, its distance to the word's place in the
+Licence templates are indexed by the rarest word of the phrase they cannot do without, rarity
+being measured on the texts themselves, so no place where that phrase stands is passed over.  Where a text holds such a word, its distance to the word's place in the
 template gives the spot the template would start at; the template is laid there, the
 words that agree are weighed by rarity, and the phrase it cannot do without is checked.
 Everything runs as built-in SQL functions on one array of words per text.
@@ -45,7 +45,6 @@ TEMPLATES = (
              "permission is hereby granted"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
 )
-ANCHORS = 2  # rarest words of a template that are looked up
 LEAST_SHARE = 0.5  # of a template's weight that has to agree
 
 
@@ -69,13 +68,10 @@ def _stands_at(start: Column, phrase: list[str], offset: int = 0) -> Column:
                                        for j, w in enumerate(phrase)])
 
 
-def _starts(template: list[str], rarity: dict[str, float], anchors: int) -> Column:
-    """Where the template may start, judged by its rarest words."""
-    def from_word(j: int) -> Column:
-        return F.transform(F.filter("hits", lambda h: h["word"] == template[j]), lambda h: h["at"] - j)
-
-    rare = sorted(range(len(template)), key=lambda j: (-rarity[template[j]], j))[:anchors]
-    return F.array_distinct(F.flatten(F.array(*map(from_word, rare))))
+def _starts(phrase: list[str], rarity: dict[str, float], offset: int = 0) -> Column:
+    """Where a template that holds the phrase at ``offset`` may start, judged by the phrase's rarest word."""
+    j = max(range(len(phrase)), key=lambda j: rarity[phrase[j]])
+    return F.transform(F.filter("hits", lambda h: h["word"] == phrase[j]), lambda h: h["at"] - (j + offset))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, text: str = "text") -> DataFrame:
@@ -90,8 +86,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     phrases = {label: p.split() for label, p in BASE_PHRASES.items()}
     vocabulary = sorted({w for ws in [*split.values(), *phrases.values()] for w in ws})
     rarity = word_rarity(texts, vocabulary)
-    looked_up = {w for ws in phrases.values() for w in sorted(ws, key=lambda w: -rarity[w])[:1]}
-    looked_up |= {w for ws in split.values() for w in sorted(ws, key=lambda w: -rarity[w])[:ANCHORS]}
+    looked_up = {max(ws, key=rarity.get) for ws in [*phrases.values(), *(t.key.split() for t in templates)]}
     rare = F.array(*map(F.lit, sorted(looked_up)))
     hits = F.when(F.arrays_overlap("words", rare), F.filter(
         F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
@@ -100,7 +95,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     found = docs.select(F.struct(*docs.columns).alias("doc"), words(F.col(text)).alias("words")).withColumn("hits", hits)
 
     def places_of(phrase: list[str]) -> Column:
-        return F.filter(_starts(phrase, rarity, 1), lambda s: _stands_at(s, phrase))
+        return F.filter(_starts(phrase, rarity), lambda s: _stands_at(s, phrase))
 
     found = found.withColumn("places", F.when(F.col("hits").isNotNull(), F.struct(
         *[places_of(p).alias(label) for label, p in phrases.items()])))
@@ -114,7 +109,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
                          for j, w in enumerate(template)), F.lit(0.0))
             return F.when(_stands_at(s, key, offset), agree / whole).otherwise(0.0)
 
-        return F.coalesce(F.array_max(F.transform(_starts(template, rarity, ANCHORS), agreement)), F.lit(0.0))
+        return F.coalesce(F.array_max(F.transform(_starts(key, rarity, offset), agreement)), F.lit(0.0))
 
     shares = [share(ws, t.key.split()) for t, ws in split.items()]
     found = found.withColumn("shares", F.when(F.col("hits").isNotNull(), F.array(*shares)))

@@ -45,3 +45,10 @@ def test_statements_are_labelled(spark):
 
 def test_empty_table(spark):
     assert L.scan_licenses(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_name_of_a_licence_without_the_words_around_it(spark):
+    plain = "Mozilla Public License, version 2.0"
+    docs = spark.createDataFrame([(t,) for t in [plain, *["words of the text to read"] * 40]], "text string")
+    got = {r.text: r.labels for r in L.scan_licenses(docs).select("doc.text", "found.labels").collect()}
+    assert got[plain] == "mpl-2.0"
