@@ -38,7 +38,7 @@ CHECKPOINT_STEPS = 512
 # A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 1 << 20
 # Different words whose ids are remembered by a task.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 TEXTS_AT_ONCE = 256
 
 _LOW = np.uint64(1 << 31)  # states stay between 2 ** 31 and 2 ** 63
@@ -57,19 +57,33 @@ class WordEncoder:
     of its words one after another; each different word is tokenized once.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self.tokenizer = tokenizer
-        self.end_id = end_id
-        self.known: dict[str, list[int]] = {}
+    def __init__(self, model: str, end_id: int):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.end = np.array([end_id], dtype="<u4").tobytes()
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") for t in texts]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        known = self.known
-        return [np.array([i for w in words for i in known[w]] + [self.end_id], dtype="<u4") for words in split]
+        new = list(set().union(*split).difference(self.known))
+        if new:
+            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, dtype="<u4").tobytes()
+            ends = np.cumsum(np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=len(new)) * 4).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(new, [0, *ends], ends))
+        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+
+
+_encoders: dict[tuple[str, int], WordEncoder] = {}
+
+
+def _encoder(model: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so words stay known."""
+    if (model, end_id) not in _encoders:
+        _encoders.clear()
+        _encoders[model, end_id] = WordEncoder(model, end_id)
+    return _encoders[model, end_id]
 
 
 def token_ids(docs: DataFrame, model: str, text: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -79,11 +93,11 @@ def token_ids(docs: DataFrame, model: str, text: str = "text", end_id: int = END
     """
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(Tokenizer.from_str(model), end_id)
+        encoder = _encoder(model, end_id)
         for batch in batches:
             out = []
             for i in range(0, len(batch), TEXTS_AT_ONCE):
-                out += [ids.tobytes() for ids in encoder.encode([t or "" for t in batch.iloc[i:i + TEXTS_AT_ONCE]])]
+                out += encoder.encode([t or "" for t in batch.iloc[i:i + TEXTS_AT_ONCE]])
             yield pd.Series(out, dtype=object)
 
     return docs.select("doc_id", encode(text).alias("ids"))
