@@ -8,13 +8,17 @@ folder and never overwrite the table being read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import norm_enum
 from duesbook.functions.text import fold
+from duesbook.operators.graph import connected_components
+from duesbook.workspace import materialize
 
 EDITABLE_ACCOUNT_COLUMNS = ["username", "full_name", "email", "phone", "role", "is_active"]
 
@@ -48,65 +52,59 @@ def update_rows(df: DataFrame, changes: DataFrame, key: str = "id", now: Column
     return j.select(*out)
 
 
-def _order(changed_at: str = "changed_at", change_id: str = "change_id") -> Column:
-    return F.struct(F.col(changed_at).alias("t"), F.col(change_id).alias("c"))
-
-
-def _name_intervals(users: DataFrame, applied: DataFrame) -> DataFrame:
-    """Who holds which folded username from when to when, given the applied edits.
-
-    Rows: (holder, key, start, stop) with start/stop as (changed_at, change_id)
-    order structs; NULL start is the beginning of time, NULL stop the end.
-    """
-    from duesbook.operators.ordered import next_row, previous_row
-
-    edits = applied.select("user_id", "o", "changed_at", "change_id", fold(F.col("username")).alias("key"))
-    # Edits that keep the name prolong a holding; one row per holding keeps a busy account small.
-    edits = previous_row(edits, "user_id", "changed_at", "change_id", ["key"], "_before")
-    edits = edits.where(F.col("_before.key").isNull() | (F.col("_before.key") != F.col("key"))).drop("_before")
-    edits = (next_row(edits, "user_id", "changed_at", "change_id", ["o"], "_next")
-             .withColumn("stop", F.col("_next.o")).drop("_next"))
-    first = edits.groupBy("user_id").agg(F.min("o").alias("first_o"))
-    originals = (users.select(F.col("id").alias("user_id"), fold(F.col("username")).alias("key"))
-                 .join(first, "user_id", "left")
-                 .select(F.col("user_id").alias("holder"), "key",
-                         F.lit(None).cast(edits.schema["o"].dataType).alias("start"),
-                         F.col("first_o").alias("stop")))
-    return originals.unionByName(
-        edits.select(F.col("user_id").alias("holder"), "key", F.col("o").alias("start"), "stop"))
-
-
 def resolve_user_edits(users: DataFrame, updates: DataFrame) -> DataFrame:
     """Edits that apply, in order: those naming an account whose new username no other
     account holds (case/accent/trailing-space blind) at the edit's moment.
 
-    Whether an edit applies depends on which earlier edits applied, so the set is
-    found as a fixed point: start from every edit, drop those colliding with the
-    name holdings implied by the current set, and repeat until nothing changes.
-    Each round settles at least the earliest edit still in doubt, so the loop ends;
-    collisions are rare, so one or two rounds are usual.  Each round's result is
-    checkpointed to keep the plan short.
+    Whether an edit applies depends on which earlier edits applied, but only among accounts
+    that compete for a name.  Such accounts are grouped, directly or through others, and the
+    edits of each group are decided one after another in one pass; all other edits apply.
     """
-    from duesbook.workspace import materialize
-
     ids = users.select(F.col("id").alias("user_id"))
-    cand = (updates.join(ids, "user_id", "left_semi")
-            .withColumn("o", _order())
-            .withColumn("_key", fold(F.col("username"))))
-    cand = materialize(cand)
-    applied, settled = cand, False
-    while not settled:
-        iv = _name_intervals(users, applied)
-        clash = cand.join(
-            iv, (cand["_key"] == iv["key"]) & (iv["holder"] != cand["user_id"])
-            & (iv["start"].isNull() | (iv["start"] < cand["o"]))
-            & (iv["stop"].isNull() | (iv["stop"] > cand["o"])),
-            "left_semi")
-        nxt = materialize(cand.join(clash.select("change_id"), "change_id", "left_anti"))
-        before, after = applied.select("change_id"), nxt.select("change_id")
-        settled = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
-        applied = nxt
-    return applied.drop("_key")
+    edits = materialize(updates.join(ids, "user_id", "left_semi")
+                        .withColumn("o", F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("c"))))
+    name = fold(F.col("username")).alias("key")
+    wanted = edits.select("user_id", name, "change_id").unionByName(
+        users.select(F.col("id").alias("user_id"), name, F.lit(None).cast("long").alias("change_id")))
+    # Names that an edit wants and that more than one account has or wants, numbered by an edit.
+    contested = materialize(wanted.groupBy("key").agg(
+        F.min("change_id").alias("name"), F.min("user_id").alias("a"), F.max("user_id").alias("b"))
+        .where("a != b and name is not null").select("key", "name"))
+    rivals = wanted.join(contested, "key").select(F.col("user_id").alias("id"), F.col("name").alias("key")).distinct()
+    groups = connected_components(rivals).withColumnRenamed("id", "user_id")
+    steps = edits.select("user_id", name, "changed_at", "change_id").unionByName(
+        users.select(F.col("id").alias("user_id"), name, F.lit(None).cast("timestamp").alias("changed_at"),
+                     F.lit(None).cast("long").alias("change_id")))
+    steps = steps.join(groups, "user_id").join(contested, "key", "left").select(
+        "group_id", "changed_at", "change_id", "user_id", "name")
+    refused = (steps.repartition("group_id").sortWithinPartitions("group_id", "changed_at", "change_id")
+               .select("group_id", "change_id", "user_id", "name")
+               .mapInPandas(_refused_edits, "change_id long"))
+    return edits.join(refused, "change_id", "left_anti")
+
+
+def _refused_edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ids of edits that want a name another account holds.
+
+    Rows come group by group: first the accounts with the contested name they start with, if
+    any, then the edits in order.  Only the names of the group at hand are remembered.
+    """
+    current, name_of, holders = None, {}, {}
+    for batch in batches:
+        refused = []
+        whole = batch.astype("object").where(batch.notna(), None)
+        for group, change, user, name in whole.itertuples(index=False, name=None):
+            if group != current:
+                current, name_of, holders = group, {}, {}
+            if change is not None and holders.get(name, set()) - {user}:
+                refused.append(int(change))
+                continue
+            if name_of.get(user) is not None:
+                holders[name_of[user]].discard(user)
+            name_of[user] = name
+            if name is not None:
+                holders.setdefault(name, set()).add(user)
+        yield pd.DataFrame({"change_id": refused}, dtype="int64")
 
 
 def apply_user_updates(users: DataFrame, applied: DataFrame) -> DataFrame:

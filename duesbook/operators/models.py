@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duesbook.functions.ledger import month_index, norm_enum, utc_date, valid_month
+from duesbook.functions.ledger import month_index, month_key, norm_enum, status_is, utc_date, valid_month
 from duesbook.functions.text import strip_white
 from duesbook.operators.prep import drop_copies, money
+from duesbook.workspace import materialize
 
 RISK_FEATURES = ["log_rows", "mean_amount", "share_pending", "share_partial", "late_pay_share",
                  "is_active", "tenure_months"]
@@ -65,8 +66,6 @@ def fit_default_risk(contributions: DataFrame, users: DataFrame):
         F.struct(F.lit(1.0).alias("label"), F.col("overdue").cast("double").alias("w")),
         F.struct(F.lit(0.0).alias("label"), (F.col("labeled") - F.col("overdue")).cast("double").alias("w"))
     )).alias("lw")).select("*", "lw.label", "lw.w").drop("lw").filter(F.col("w") > 0))
-    from duesbook.workspace import materialize
-
     # One row per (member, label): small, and read once per optimizer iteration.
     train = materialize(train)
     pipe = Pipeline(stages=[
@@ -115,6 +114,33 @@ def expense_forecast(expenses: DataFrame, window_months: int = 6) -> DataFrame:
                     "months_used")
 
 
+def dues_forecast(contributions: DataFrame, window_months: int = 24) -> DataFrame:
+    """Paid dues to expect from each member in the month after the latest one.
+
+    A member's own monthly average over the last ``window_months`` months, unpaid ones
+    included, is drawn towards the average of all members.  How far follows from the
+    history: the more payments vary from month to month, compared with how much members
+    differ from each other, the less a member's own average says.
+    """
+    month = month_key()
+    d = drop_copies(contributions.where(valid_month(month)).select("id", "member_id", month_index(month).alias("mi"), "amount", "status"))
+    paid = F.sum(F.when(status_is("paid"), F.col("amount").cast("double")).otherwise(0.0)).alias("paid")
+    monthly = materialize(d.groupBy("member_id", "mi").agg(paid))
+    span = monthly.agg(F.min("mi").alias("first"), F.max("mi").alias("last")).first()
+    if span["last"] is None:
+        return monthly.select("member_id", F.lit("").alias("month"), F.col("paid").alias("expected_paid"))
+    n, following = min(window_months, span["last"] - span["first"] + 1), span["last"] + 1
+    recent = F.when(F.col("mi") > span["last"] - n, F.col("paid")).otherwise(0.0)
+    members = monthly.groupBy("member_id").agg((F.sum(recent) / n).alias("own"), (F.sum(recent * recent) / n).alias("square"))
+    noise = (F.col("square") - F.col("own") * F.col("own")) / max(n - 1, 1)  # of the member's average
+    group = members.agg(F.avg("own").alias("mean"), F.coalesce(F.var_pop("own"), F.lit(0.0)).alias("spread"),
+                        F.avg(noise).alias("noise")).first()
+    trust = max(0.0, 1 - group["noise"] / group["spread"]) if group["spread"] > 0 else 0.0
+    expected = F.greatest(F.lit(0.0), group["mean"] + trust * (F.col("own") - group["mean"]))
+    return members.select("member_id", F.lit(f"{following // 12:04d}-{following % 12 + 1:02d}").alias("month"),
+                          expected.alias("expected_paid"))
+
+
 def login_anomaly_score(parsed: DataFrame, audit: DataFrame, history_days: int = 28) -> DataFrame:
     """Score each (source address, UTC day) by how far its failed logins depart from that
     source's own recent days.

@@ -41,3 +41,41 @@ def previous_row(df: DataFrame, key: str, ts: str, tie: str, values: list[str],
 def next_row(df: DataFrame, key: str, ts: str, tie: str, values: list[str], out: str) -> DataFrame:
     """Add ``out``: struct of ``values`` from the next row of the same ``key``, NULL for the last."""
     return _neighbour(df, key, ts, tie, values, out, forward=True)
+
+
+def rank_rows(df: DataFrame, key: str, ts: str, tie: str, out: str) -> DataFrame:
+    """Add ``out``: the row's place, from 1, among the rows of the same ``key`` in (``ts``, ``tie``) order."""
+    rows = df.withColumn("_b", F.date_trunc(BUCKET_UNIT, F.col(ts)))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+              .select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    inner = F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, tie))
+    return rows.withColumn("_in", inner).join(counts, [key, "_b"]).withColumn(
+        out, F.col("_before") + F.col("_in")).drop("_b", "_in", "_before")
+
+
+def latest_until(rows: DataFrame, states: DataFrame, key: str, ts: str, since: str, rank: str,
+                 out: str) -> DataFrame:
+    """Add to ``rows`` the state of their ``key`` that held at ``ts``: of the states whose
+    ``since`` is NULL or not later, the one with the highest ``rank``.
+
+    ``out`` is a struct of the columns of ``states`` other than ``key``, NULL if none held
+    yet; ``<out>_known`` tells whether the key has any state at all.  States carried over from
+    earlier minutes come from one row per minute in which the key occurs, so the rows of a
+    busy key are spread over as many tasks as those of a quiet one.
+    """
+    names = [rank, *[c for c in states.columns if c not in (key, rank)]]
+    state = F.struct(*names)
+    start = F.coalesce(F.date_trunc(BUCKET_UNIT, F.col(since)), F.lit("0001-01-01").cast("timestamp"))
+    changes = (states.withColumn("_b", start).groupBy(key, "_b")
+               .agg(F.collect_list(state).alias("_within"), F.max(state).alias("_last")))
+    rows = rows.withColumn("_b", F.date_trunc(BUCKET_UNIT, F.col(ts)))
+    minutes = rows.select(key, "_b").distinct().join(changes, [key, "_b"], "full")
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select(key, "_b", "_within", F.max("_last").over(earlier).alias("_carried"),
+                             F.max("_last").over(whole).isNotNull().alias(f"{out}_known"))
+    reached = F.filter("_within", lambda s: s[since].isNull() | (s[since] <= F.col(ts)))
+    return (rows.join(minutes, [key, "_b"])
+            .withColumn(out, F.greatest(F.array_max(reached), F.col("_carried")))
+            .drop("_b", "_within", "_carried"))

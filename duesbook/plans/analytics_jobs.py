@@ -141,6 +141,11 @@ def dues_default_risk(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def member_dues_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Paid dues to expect from each member in the next month."""
+    return M.dues_forecast(_t(spark, root, "monthly_contributions"))
+
+
 def expense_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's paid expenses per category."""
     return M.expense_forecast(_t(spark, root, "expenses"))

@@ -39,6 +39,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def list_folders(spark: SparkSession, path: str, finished: bool = False) -> list[str]:
+    """Names of the folders in ``path``, none if it does not exist; with ``finished``, only
+    those whose writing has ended."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    p = hadoop.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()]
+    return [f.getName() for f in found if not finished or fs.exists(hadoop.Path(f, "_SUCCESS"))]
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
