@@ -7,9 +7,10 @@ operators against the accounts as they stood after the previous batch:
 * registrations are decided in request order and their accounts are visible to
   later registrations, logins and session checks of the same batch;
 * logins see the last-login time left by earlier logins;
-* outcomes, the new users snapshot and the batch's audit rows are written to
-  folders named by the batch id.  A replayed batch rewrites the same folders
-  from the same inputs, so replays and restarts change nothing.
+* outcomes and the new users snapshot are written to folders named by the batch id.  A
+  replayed batch rewrites the same folders from the same inputs, so replays and restarts
+  change nothing;
+* audit rows are appended to the ledger's one audit log, each event once.
 
 State lives in tables, never in the driver.  A batch writes only the accounts it
 created or logged into (``users_delta/batch=N``); every ``full_snapshot_every``
@@ -24,37 +25,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.operators import accounts as A
-from duesbook.operators.sequence import number_rows
+from duesbook.plans.audit_log import append_events
 from duesbook.sources.requests import parse_request_bodies
-from duesbook.sources.tables import AUDIT_LOGS, USERS, read_table
+from duesbook.sources.tables import USERS, read_table
 from duesbook.streaming.runner import run_available, table_stream, unseen_requests
-from duesbook.workspace import materialize, new_output_dir
-
-AUDIT_COLUMNS = AUDIT_LOGS.columns
-
-
-def _batches_or_dir(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from duesbook.workspace import list_folders, materialize, new_output_dir, path_exists
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("batch="):]))
-    return sorted(ids)
+    """Batches whose folder is complete, in order."""
+    return sorted(int(name.removeprefix("batch=")) for name in list_folders(spark, folder, finished=True)
+                  if name.startswith("batch="))
 
 
 class RequestProcessor:
-    """foreachBatch handler; ``state_dir`` holds users, audit and outcomes by batch."""
+    """foreachBatch handler; ``state_dir`` holds users and outcomes by batch."""
 
     def __init__(self, spark: SparkSession, root: str, state_dir: str, full_snapshot_every: int = 20):
         self.spark, self.root, self.state = spark, root, state_dir
@@ -112,23 +97,12 @@ class RequestProcessor:
 
     def _base_index(self) -> tuple[DataFrame, DataFrame]:
         base = f"{self.state}/names_base"
-        if not _batches_or_dir(self.spark, base):
+        if not path_exists(self.spark, base):
             users = read_table(self.spark, self.root, "users")
             A.accounts_by_folded_name(users).write.mode("overwrite").parquet(f"{base}/names")
             A.taken_names(users).write.mode("overwrite").parquet(f"{base}/taken")
         return (self.spark.read.parquet(f"{base}/names"), self.spark.read.parquet(f"{base}/taken"))
 
-    def _next_audit_id(self, batch_id: int):
-        """First free audit id: one past the high-water mark left by the latest earlier
-        batch (a one-row table per batch), or past the stored audit log."""
-        done = [b for b in _batches(self.spark, f"{self.state}/audit_high") if b < batch_id]
-        if done:
-            high = self.spark.read.parquet(f"{self.state}/audit_high/batch={done[-1]}")
-        else:
-            high = read_table(self.spark, self.root, "audit_logs").select(
-                F.coalesce(F.max("id"), F.lit(0)).alias("high"))
-        return high.select(F.col("high") + 1).scalar()
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         # The batch feeds five operators; parse it once and keep it on shared storage.
@@ -191,19 +165,7 @@ class RequestProcessor:
                 f"{self.state}/names_delta/batch={batch_id}")
             new_keys.write.mode("overwrite").parquet(f"{self.state}/taken_delta/batch={batch_id}")
 
-        events = A.account_audit_events(parsed, regs, logins, logouts)
-        first_id = self._next_audit_id(batch_id)
-        numbered = number_rows(events, ["created_at", "request_id"], out="id", start=first_id)
-        audit_dir = f"{self.state}/audit/batch={batch_id}"
-        numbered.select(
-            "id", "user_id", "username", "action",
-            F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("long").alias("record_id"),
-            F.lit(None).cast("string").alias("old_value"), F.lit(None).cast("string").alias("new_value"),
-            "ip_address", "user_agent", "created_at", "description",
-        ).write.mode("overwrite").parquet(audit_dir)
-        written = self.spark.read.parquet(audit_dir)
-        (written.select(F.coalesce(F.max("id"), first_id - 1).alias("high"))
-         .write.mode("overwrite").parquet(f"{self.state}/audit_high/batch={batch_id}"))
+        append_events(spark, self.root, A.account_audit_events(parsed, regs, logins, logouts))
 
 
 def routes_message():

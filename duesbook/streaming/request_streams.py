@@ -76,11 +76,10 @@ def _login_counts(rows: DataFrame) -> DataFrame:
 
 
 def _recount_late(rows: DataFrame, build, batches: list[int], read_at) -> DataFrame | None:
-    """Whole windows, counted by ``build``, that the watermark ``read_at`` had passed before rows
-    of the typed ``batches`` came for them; None if there are none."""
-    added = _windowed(rows.filter(F.col("batch").isin(batches)))
-    if read_at is not None:
-        added = added.filter(F.col("window.end") <= F.lit(read_at))
+    """Whole windows, counted by ``build``, that the watermark ``read_at`` has passed and that
+    hold rows of the typed ``batches``; None if there are none.  Windows still open are left
+    to the stream, since more rows may come for them."""
+    added = _windowed(rows.filter(F.col("batch").isin(batches))).filter(F.col("window.end") <= F.lit(read_at))
     touched = materialize(added.select(F.col("window").alias("touched")).distinct())
     span = touched.agg(F.min("touched.start").alias("first"), F.max("touched.end").alias("last")).first()
     if span["first"] is None:
@@ -114,7 +113,9 @@ def _closed_then_open(spark: SparkSession, typed_dir: str, build, out_dir: str,
     new = sorted(stored - counted)
     watermark, read_at = run_append(build(_typed_stream(spark, typed_dir)), checkpoint, emit)
     rows = spark.read.parquet(typed_dir)
-    if new and (read_at is None or read_at.timestamp() > 0):  # a first run has no watermark to be late for
+    if read_at is None:  # nothing new came in, so an earlier run stopped before it had counted its batches
+        read_at = watermark or rows.agg(F.max("ts") - F.expr(f"INTERVAL {EVENT_DELAY}")).first()[0]
+    if new and read_at is not None and read_at.timestamp() > 0:  # a first run has no watermark to be late for
         late = _recount_late(rows, build, new, read_at)
         if late is not None:
             late.write.mode("overwrite").parquet(f"{late_dir}/batch={new[-1]}")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesbook.operators import reports as R
+from duesbook.plans import account_jobs, audit_log
 from duesbook.sources.requests import parse_requests
 from duesbook.sources.tables import read_table
 from duesbook.streaming import ledger_stream, request_processor, request_streams
@@ -34,6 +35,14 @@ def _publish(tmp, files, dst_root, table):
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+def _own_ledger(spark, src_root):
+    """A ledger with the given accounts and audit log, to which no other test adds anything."""
+    root = tempfile.mkdtemp(prefix="run-")
+    for table in ("users", "audit_logs"):
+        os.symlink(os.path.join(src_root, f"{table}.parquet"), os.path.join(root, f"{table}.parquet"))
+    return root
+
+
 @pytest.fixture(scope="module")
 def split_requests(spark):
     src = data_root("sf0.001")
@@ -59,14 +68,15 @@ def test_request_processing_stream_is_sequential(spark):
     dst = tempfile.mkdtemp(prefix="run-")
     tmp, files = _split_copy(spark, src, dst, "requests", 3, "received_at")
     state, ck = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-") + "/c"
+    tables = _own_ledger(spark, src)
     # Two files, stop, then the third: the restart resumes from the checkpoint and state.
     # A full users snapshot every second batch, deltas in between.
     _publish(tmp, files[:2], dst, "requests")
-    request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1, tables_root=src,
+    request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1, tables_root=tables,
                                          full_snapshot_every=2)
     _publish(tmp, files[2:], dst, "requests")
     got = request_processor.run_request_stream(spark, dst, state, ck, max_files_per_trigger=1,
-                                              tables_root=src, full_snapshot_every=2)
+                                              tables_root=tables, full_snapshot_every=2)
     rows = [r.asDict() for r in parse_requests(read_table(spark, src, "requests")).collect()]
     users = [u.asDict() for u in read_table(spark, src, "users").collect()]
     expected, ledger = BF.run(rows, users, sequential=True)
@@ -82,11 +92,11 @@ def test_request_processing_stream_is_sequential(spark):
                       if (rt in ("login", "register") and s)
                       or (rt == "logout" and by_id[rid]["user_id"] not in (None, 0)
                           and by_id[rid]["username"] not in (None, "", "0")))
-    audit_ids = sorted(r.id for r in spark.read.parquet(os.path.join(state, "audit")).select("id").collect())
     high = read_table(spark, src, "audit_logs").agg(F.max("id")).first()[0]
+    audit_ids = sorted(r.id for r in audit_log.read_audit_log(spark, tables).where(F.col("id") > high).select("id").collect())
     assert audit_ids == list(range(high + 1, high + 1 + want_events))
     # The accounts the stream leaves behind: every registration added, last logins moved.
-    final = {r.id: r for r in request_processor.current_users(spark, src, state).collect()}
+    final = {r.id: r for r in request_processor.current_users(spark, tables, state).collect()}
     assert set(final) == set(ledger.users)
     last = {}
     for rid, (rt, s, m, uid, _) in expected.items():
@@ -124,16 +134,34 @@ def test_route_volume_counts_every_timely_request(spark):
 
 def test_replayed_batch_changes_nothing(spark):
     src = data_root("sf0.001")
-    state = tempfile.mkdtemp(prefix="run-")
-    proc = request_processor.RequestProcessor(spark, src, state)
+    state, tables = tempfile.mkdtemp(prefix="run-"), _own_ledger(spark, src)
+    proc = request_processor.RequestProcessor(spark, tables, state)
     batch = read_table(spark, src, "requests").dropDuplicates(["request_id"])
+
+    def written():
+        return ({d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect()) for d in ("outcomes", "users_delta")}
+                | {"audit": sorted(audit_log.read_audit_log(spark, tables).collect(), key=lambda r: r.id)})
+
     proc(batch, 0)
-    first = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
-             for d in ("outcomes", "users_delta", "audit")}
+    first = written()
     proc(batch, 0)
-    again = {d: sorted(spark.read.parquet(os.path.join(state, d, "batch=0")).collect())
-             for d in ("outcomes", "users_delta", "audit")}
-    assert first == again
+    assert first == written()
+
+
+def test_stream_and_batch_jobs_share_one_audit_log(spark):
+    """Logouts that a batch job has logged are not logged again, and no id is used twice."""
+    src = data_root("sf0.001")
+    tables = _own_ledger(spark, src)
+    requests = read_table(spark, src, "requests").dropDuplicates(["request_id"])
+    requests.write.parquet(os.path.join(tables, "requests.parquet"))
+    account_jobs.record_logouts(spark, tables)
+    logouts = audit_log.read_audit_log(spark, tables).count()
+    request_processor.RequestProcessor(spark, tables, tempfile.mkdtemp(prefix="run-"))(requests, 0)
+    log = audit_log.read_audit_log(spark, tables)
+    assert log.count() > logouts > read_table(spark, src, "audit_logs").count()
+    assert log.select("id").distinct().count() == log.count()
+    appended = log.join(read_table(spark, src, "audit_logs").select("id"), "id", "left_anti")
+    assert appended.where("action = 'logout'").count() == logouts - read_table(spark, src, "audit_logs").count()
 
 
 def test_same_batch_registration_is_visible_only_afterwards(spark):
@@ -185,3 +213,26 @@ def test_windows_count_files_that_arrive_after_newer_ones(spark):
         want = request_streams.alerts_from_counts(request_streams._login_counts(rows),
                                                   request_streams.accounts_by_folded_name(users))
         assert sorted(alerts.collect()) == sorted(want.collect())
+
+
+def test_windows_survive_a_stop_before_the_run_is_noted(spark):
+    """Stopped at its very end, a run is repeated; windows still open then take later files in."""
+    src, dst = data_root("sf0.001"), tempfile.mkdtemp(prefix="run-")
+    tmp, files = _split_copy(spark, src, dst, "requests", 4, "received_at")
+    work = tempfile.mkdtemp(prefix="run-")
+
+    def stop(closed, batch_id):
+        if batch_id == -1:
+            raise RuntimeError("stopped")
+
+    for part, stopped in ((files[:2], True), ([], False), (files[2:3], True), (files[3:], False)):
+        _publish(tmp, part, dst, "requests")
+        request_streams.ingest_requests(spark, dst, f"{work}/typed", f"{work}/typed_progress")
+        run = [spark, f"{work}/typed", request_streams._route_counts, f"{work}/volume", f"{work}/volume_progress"]
+        if stopped:
+            with pytest.raises(RuntimeError, match="stopped"):
+                request_streams._closed_then_open(*run, on_closed=stop)
+            continue
+        got = request_streams._closed_then_open(*run).select("window", "route", "requests")
+        want = request_streams._route_counts(spark.read.parquet(f"{work}/typed")).select("window", "route", "requests")
+        assert sorted(got.collect()) == sorted(want.collect())
