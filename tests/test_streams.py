@@ -216,18 +216,19 @@ def test_windows_count_files_that_arrive_after_newer_ones(spark):
 
 
 def test_windows_survive_a_stop_before_the_run_is_noted(spark):
-    """Stopped at its very end, a run is repeated; windows still open then take later files in."""
-    src, dst = data_root("sf0.001"), tempfile.mkdtemp(prefix="run-")
-    tmp, files = _split_copy(spark, src, dst, "requests", 4, "received_at")
+    """Stopped at its very end, a run is repeated; windows still open then take later rows in."""
+    # Made-up times for the test: all requests within four days, so open windows hold many.
+    time = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("request_id") % 5_000 * 60)
+    parsed = parse_requests(read_table(spark, data_root("sf0.001"), "requests")).withColumns({"ts": time, "received_at": time})
     work = tempfile.mkdtemp(prefix="run-")
 
     def stop(closed, batch_id):
         if batch_id == -1:
             raise RuntimeError("stopped")
 
-    for part, stopped in ((files[:2], True), ([], False), (files[2:3], True), (files[3:], False)):
-        _publish(tmp, part, dst, "requests")
-        request_streams.ingest_requests(spark, dst, f"{work}/typed", f"{work}/typed_progress")
+    for batch, stopped in ((0, True), (None, False), (1, False), (2, True), (None, False)):
+        if batch is not None:
+            parsed.where(F.col("request_id") % 3 == batch).write.parquet(f"{work}/typed/batch={batch}")
         run = [spark, f"{work}/typed", request_streams._route_counts, f"{work}/volume", f"{work}/volume_progress"]
         if stopped:
             with pytest.raises(RuntimeError, match="stopped"):
