@@ -43,7 +43,9 @@ OTHER_PROSE = re.compile(
     r"related|recommended)(?=$|[\s_-])")
 HOLDS_TEXT = frozenset(("article", "main"))
 
-TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+# A quote opens a value only right after the equals sign; elsewhere it is a sign like any other.
+TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?)*+)>""")
+TAG_START = re.compile(r"</?[A-Za-z]")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 HINT = 4.0  # weight of what the elements around a block say
@@ -60,14 +62,17 @@ class Block:
     linked: int  # characters inside links
 
 
-def _has_end(html: str, name: str, at: int) -> bool:
-    """Whether the element opened before ``at`` has an end tag of its own; of these only objects nest."""
-    depth = 1
-    for tag in re.compile(rf"<(/?){name}[\s/>]", re.I).finditer(html, at):
-        depth += -1 if tag[1] else 1
-        if depth == 0 or name != "object":
-            break
-    return depth == 0
+def _with_end(html: str, name: str) -> set[int]:
+    """Where elements of this name start that have an end tag of their own; of these only objects nest."""
+    found, opened = set(), []
+    for tag in re.compile(rf"<(/?){name}[\s/>]", re.I).finditer(html):
+        if not tag[1]:
+            if name != "object":
+                opened.clear()
+            opened.append(tag.start())
+        elif opened:
+            found.add(opened.pop())
+    return found
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -77,6 +82,7 @@ def read_blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     leaf, links, linked, elements = "", 0, 0, 0
     unread, ends = "", True  # the open element that is not read, and whether its end tag is there
+    with_end: dict[str, set[int]] = {}
 
     def finish() -> None:
         nonlocal linked
@@ -103,6 +109,8 @@ def read_blocks(html: str) -> list[Block]:
             continue
         tag = TAG.match(html, sign)
         if not tag:
+            if TAG_START.match(html, sign):  # a tag that never ends takes the rest of the page with it
+                break
             declared = html[sign + 1:sign + 2] in ("!", "?", "/")
             close = html.find(">", sign) if declared else -1
             if not declared and not unread:
@@ -120,7 +128,9 @@ def read_blocks(html: str) -> list[Block]:
             if closing:
                 unread = "" if name == unread else unread
             elif not unread or unread == "head" or not ends:
-                unread, ends = name, name == "head" or _has_end(html, name, at)
+                if name not in with_end:
+                    with_end[name] = _with_end(html, name)
+                unread, ends = name, name == "head" or sign in with_end[name]
             continue
         if (name == "body" or unread == "head" and name not in IN_HEAD
                 or not ends and name in BLOCKS and not (unread == "select" and name in IN_SELECT)):

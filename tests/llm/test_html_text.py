@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -75,3 +76,23 @@ def test_article_in_wrappers_named_like_boilerplate():
         assert H.main_text(page, plain()) == "The text."
     comments = '<article><p>The text.</p></article><div class="comments"><article><p>I liked it.</p></article></div>'
     assert H.main_text(comments, plain()) == "The text."
+
+
+def texts(html):
+    return [b.text for b in H.read_blocks(html)]
+
+
+def test_stray_quotes_in_tags():
+    assert texts("<p data-x=it's>Hello one</p><p>Second isn't here</p>") == ["Hello one", "Second isn't here"]
+    assert texts('<p title="5" tall">Hello</p><p "x" \'>One</p>') == ["Hello", "One"]
+    assert texts("""<p a = "x > y" b='"' c>One</p><a href=/b?c=d"e>Two</a>""") == ["One", "Two"]
+    assert texts('<p title="never closed>One</p><p>Two</p>') == ["One", "Two"]
+
+
+def test_broken_tags_are_read_in_one_go():
+    start = time.process_time()
+    for piece in ("<a ", "<object>", "<object></b>", "<button>x", "<p title=\"", "<p x='\">", "</", "<", "<!", "< a=' "):
+        H.read_blocks("<p>One.</p>" + piece * (1_000_000 // len(piece)))
+        H.read_blocks("<p>One.</p>" + piece * (1_000_000 // len(piece)) + "</object></button>")
+    assert time.process_time() - start < 60
+    assert texts("<p>One.</p>" + "<a " * 1_000) == ["One."]
