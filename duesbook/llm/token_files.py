@@ -33,8 +33,8 @@ MODEL_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Shares of the token ids add up to 2 ** SHARE_BITS, which also bounds the size of a vocabulary.
 SHARE_BITS = 20
-LANES = 256
-CHECKPOINT_STEPS = 512
+LANES = 1024
+CHECKPOINT_STEPS = 256
 # A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 1 << 20
 # Different words whose ids are remembered by a task.
@@ -57,9 +57,10 @@ class WordEncoder:
     of its words one after another; each different word is tokenized once.
     """
 
-    def __init__(self, model: str, end_id: int):
+    def __init__(self, model: str, end_id: int, kind: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.end = np.array([end_id], dtype="<u4").tobytes()
+        self.kind = np.dtype(kind)
+        self.end = np.array([end_id], dtype=kind).tobytes()
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -69,31 +70,32 @@ class WordEncoder:
         new = list(set().union(*split).difference(self.known))
         if new:
             coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, dtype="<u4").tobytes()
-            ends = np.cumsum(np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=len(new)) * 4).tolist()
+            ids = np.array(coded.ids, dtype=self.kind).tobytes()
+            lengths = np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=len(new))
+            ends = np.cumsum(lengths * self.kind.itemsize).tolist()
             self.known.update((w, ids[a:b]) for w, a, b in zip(new, [0, *ends], ends))
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
-_encoders: dict[tuple[str, int], WordEncoder] = {}
+_encoders: dict[tuple, WordEncoder] = {}
 
 
-def _encoder(model: str, end_id: int) -> WordEncoder:
+def _encoder(*settings) -> WordEncoder:
     """One encoder for all tasks of a worker process, so words stay known."""
-    if (model, end_id) not in _encoders:
+    if settings not in _encoders:
         _encoders.clear()
-        _encoders[model, end_id] = WordEncoder(model, end_id)
-    return _encoders[model, end_id]
+        _encoders[settings] = WordEncoder(*settings)
+    return _encoders[settings]
 
 
-def token_ids(docs: DataFrame, model: str, text: str = "text", end_id: int = END_ID) -> DataFrame:
-    """Each row's doc_id and ``ids``: its token ids as little-endian 32-bit numbers, the end id last.
+def token_ids(docs: DataFrame, model: str, text: str = "text", end_id: int = END_ID, kind: str = "<u4") -> DataFrame:
+    """Each row's doc_id and ``ids``: its token ids as numbers of ``kind``, the end id last.
 
     ``model`` is the tokenizer's description in JSON.  Null and empty texts have the end id alone.
     """
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(model, end_id)
+        encoder = _encoder(model, end_id, kind)
         for batch in batches:
             out = []
             for i in range(0, len(batch), TEXTS_AT_ONCE):
@@ -185,9 +187,10 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int = EN
     """
     spark = docs.sparkSession
     coded = new_output_dir(spark, "token_ids")
-    token_ids(docs, model, end_id=end_id).withColumn("copy", F.xxhash64("ids")).write.parquet(coded)
+    kind = "<u2" if max(Tokenizer.from_str(model).get_vocab_size(), end_id) < 1 << 16 else "<u4"
+    token_ids(docs, model, end_id=end_id, kind=kind).withColumn("copy", F.xxhash64("ids")).write.parquet(coded)
     rows = spark.read.parquet(coded)
-    counts = token_counts(rows)
+    counts = token_counts(rows, kind)
     table = shares(counts)
     listed = [(int(i), int(table[i])) for i in np.flatnonzero(table)]
     spark.createDataFrame(listed, "token_id int, share int").coalesce(1).write.parquet(f"{folder}/frequencies")
@@ -206,7 +209,7 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int = EN
         part = n = 0
         for batch in batches:
             for part, doc_id, ids in zip(batch["part"], batch["doc_id"], batch["ids"]):
-                held.append((None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids, "<u4")))
+                held.append((None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids, kind)))
                 n += len(held[-1][1])
                 if n >= BLOCK_TOKENS:
                     yield block(part)
@@ -220,15 +223,14 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int = EN
      .mapInPandas(pack, BLOCK_TYPE).write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
-def token_counts(rows: DataFrame) -> np.ndarray:
+def token_counts(rows: DataFrame, kind: str) -> np.ndarray:
     """How often each token id stands in the column ``ids``; as many rows as the vocabulary has ids."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), kind), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         held = np.flatnonzero(total)
         yield pd.DataFrame({"token_id": held, "n": total[held]})
 

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from duesbook.llm import token_files as T
 
 
-@pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 5_000, 131_072, 131_073, 300_001])
+@pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 5_000, 262_144, 262_145, 600_001])
 @pytest.mark.parametrize("kinds", [1, 3, 40_000])
 def test_coder_round_trip(n, kinds):
     rng = np.random.default_rng(n + kinds)
