@@ -38,7 +38,7 @@ CHECKPOINT_STEPS = 256
 # A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 1 << 20
 # Different words whose ids are remembered by a task.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 1_200_000
 TEXTS_AT_ONCE = 256
 
 _LOW = np.uint64(1 << 31)  # states stay between 2 ** 31 and 2 ** 63
