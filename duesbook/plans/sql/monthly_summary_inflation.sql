@@ -1,13 +1,22 @@
--- Inflated view balance (literal join) against the true paid balance, per month with dues.
-WITH d AS (SELECT DISTINCT id, rtrim(month_year) AS m, amount, lower(rtrim(status)) AS s FROM monthly_contributions),
-     p AS (SELECT DISTINCT id, rtrim(month_year) AS m, amount, lower(rtrim(status)) AS s FROM penalties),
-     e AS (SELECT DISTINCT id, rtrim(month_year) AS m, amount, lower(rtrim(status)) AS s FROM expenses),
-     v AS (SELECT d.m, sum(CASE WHEN d.s = 'paid' THEN d.amount ELSE 0 END) + coalesce(sum(p.amount), 0) - sum(e.amount) AS vb
-           FROM d LEFT JOIN p ON p.m = d.m AND p.s = 'paid' LEFT JOIN e ON e.m = d.m AND e.s = 'paid' GROUP BY d.m),
-     t AS (SELECT m, sum(CASE WHEN s = 'paid' THEN amount ELSE 0 END) AS x FROM d GROUP BY m),
-     tp AS (SELECT m, sum(amount) AS x FROM p WHERE s = 'paid' GROUP BY m),
-     te AS (SELECT m, sum(amount) AS x FROM e WHERE s = 'paid' GROUP BY m)
-SELECT v.m AS month_year, CAST(vb AS DECIMAL(38, 2)) AS view_balance,
-       CAST(t.x + coalesce(tp.x, 0) - coalesce(te.x, 0) AS DECIMAL(38, 2)) AS true_balance,
-       CAST(vb - (t.x + coalesce(tp.x, 0) - coalesce(te.x, 0)) AS DECIMAL(38, 2)) AS inflation
-FROM v JOIN t ON t.m = v.m LEFT JOIN tp ON tp.m = v.m LEFT JOIN te ON te.m = v.m
+-- Per month with dues: the summary's balance, in which each ledger's sum counts once for every
+-- combination of rows of the other two, against the true paid balance.
+WITH entries AS (
+  SELECT DISTINCT 'dues' AS ledger, id, rtrim(month_year) AS month_year, amount, lower(rtrim(status)) = 'paid' AS paid FROM monthly_contributions
+  UNION ALL SELECT DISTINCT 'fines', id, rtrim(month_year), amount, lower(rtrim(status)) = 'paid' FROM penalties
+  UNION ALL SELECT DISTINCT 'costs', id, rtrim(month_year), amount, lower(rtrim(status)) = 'paid' FROM expenses),
+months AS (
+  SELECT month_year,
+         count(*) FILTER (WHERE ledger = 'dues') AS dues_rows,
+         greatest(count(*) FILTER (WHERE ledger = 'fines' AND paid), 1) AS fine_rows,
+         greatest(count(*) FILTER (WHERE ledger = 'costs' AND paid), 1) AS cost_rows,
+         coalesce(sum(amount) FILTER (WHERE ledger = 'dues' AND paid), 0) AS dues,
+         coalesce(sum(amount) FILTER (WHERE ledger = 'fines' AND paid), 0) AS fines,
+         sum(amount) FILTER (WHERE ledger = 'costs' AND paid) AS costs
+  FROM entries GROUP BY month_year),
+balances AS (
+  SELECT month_year, dues + fines - coalesce(costs, 0) AS true_balance,
+         dues * fine_rows * cost_rows + fines * dues_rows * cost_rows - costs * dues_rows * fine_rows AS view_balance
+  FROM months WHERE dues_rows > 0)
+SELECT month_year, CAST(view_balance AS DECIMAL(38, 2)) AS view_balance, CAST(true_balance AS DECIMAL(38, 2)) AS true_balance,
+       CAST(view_balance - true_balance AS DECIMAL(38, 2)) AS inflation
+FROM balances
