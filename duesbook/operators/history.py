@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook.functions.ledger import month_key, norm_enum, status_is, utc_date
+from duesbook.functions.text import fold, is_json
 from duesbook.operators.changes import EDITABLE_ACCOUNT_COLUMNS
 from duesbook.operators.ordered import latest_until, next_row, previous_row, rank_rows
 from duesbook.operators.prep import drop_copies
@@ -74,3 +75,34 @@ def balance_restatements(contributions: DataFrame, penalties: DataFrame, expense
     so_far = Window.partitionBy("month").orderBy(F.col("entered").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return groups.withColumn("balance", F.sum("change").over(so_far).cast("decimal(38,2)"))
+
+
+def _logged(value: str) -> Column:
+    """The account fields of an audit row's JSON snapshot; NULL where missing or not JSON."""
+    text = F.when(is_json(F.col(value)), F.col(value))
+    active = F.get_json_object(text, "$.is_active")
+    return F.struct(F.get_json_object(text, "$.username").alias("username"), F.get_json_object(text, "$.role").alias("role"),
+                    F.when(active.isin("1", "true"), "1").when(active.isin("0", "false"), "0").alias("is_active"))
+
+
+def audit_trail_gaps(users: DataFrame, audit_logs: DataFrame) -> DataFrame:
+    """Account fields that changed between one logged edit and the next, or since the last one.
+
+    The state after each logged edit is compared with the state before the account's next one,
+    that after the last edit with the account itself, if it still exists.
+    """
+    trail = audit_logs.where("action = 'UPDATE' and table_name = 'users' and record_id is not null").select(
+        F.col("record_id").alias("user_id"), F.col("id").alias("after_id"), _logged("old_value").alias("old"),
+        _logged("new_value").alias("expected"))
+    following = F.lead(F.struct("after_id", "old")).over(Window.partitionBy("user_id").orderBy("after_id"))
+    account = users.select(F.col("id").alias("user_id"), F.struct(
+        "username", "role", F.col("is_active").cast("int").cast("string").alias("is_active")).alias("account"))
+    pairs = (trail.withColumn("next", following).join(account, "user_id", "left")
+             .withColumn("found", F.when(F.col("next").isNotNull(), F.col("next.old")).otherwise(F.col("account")))
+             .where("found is not null"))
+    same = {"username": fold, "role": norm_enum, "is_active": lambda c: c}
+    gaps = [F.when(~compared(F.col(f"expected.{field}")).eqNullSafe(compared(F.col(f"found.{field}"))),
+                   F.struct(F.lit(field).alias("field"), F.col(f"expected.{field}").alias("expected"), F.col(f"found.{field}").alias("found")))
+            for field, compared in same.items()]
+    return (pairs.select("user_id", "after_id", F.col("next.after_id").alias("before_id"), F.explode(F.array(*gaps)).alias("gap"))
+            .where("gap is not null").select("user_id", "after_id", "before_id", "gap.*"))

@@ -26,3 +26,8 @@ def ledger_authority_check(spark: SparkSession, root: str) -> DataFrame:
 def balance_restatements(spark: SparkSession, root: str) -> DataFrame:
     """How each month's net balance moved as entries for it were recorded later."""
     return H.balance_restatements(*[read_table(spark, root, t) for t in ("monthly_contributions", "penalties", "expenses")])
+
+
+def audit_trail_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Account changes that the audit trail does not explain."""
+    return H.audit_trail_gaps(read_table(spark, root, "users"), read_table(spark, root, "audit_logs"))
