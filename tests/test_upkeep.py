@@ -1,6 +1,7 @@
 """Loading, merging, reminders and the store by month."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -92,8 +93,10 @@ def test_merged_accounts_leave_nothing_to_merge(spark, scale):
         assert r.updated_at == (dt.datetime(2026, 2, 1) if r.id in touched else stamps[r.id])
 
 
-def test_second_round_of_reminders_adds_nothing(spark):
-    root = data_root("sf0.001")
+def test_second_round_of_reminders_adds_nothing(spark, tmp_path):
+    root = str(tmp_path)  # a ledger of its own, since what is added to it lasts
+    for table in ("users", "monthly_contributions", "notifications"):
+        os.symlink(os.path.join(data_root("sf0.001"), f"{table}.parquet"), os.path.join(root, f"{table}.parquet"))
     first = U.send_dues_reminders(spark, root)
     assert first.count() > 0
     assert U.send_dues_reminders(spark, root).count() == 0
