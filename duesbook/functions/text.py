@@ -5,6 +5,8 @@ All functions build JVM-side Column expressions; no Python runs per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +75,33 @@ def fold(c) -> Column:
     return F.collate(_col(c), FOLD_COLLATION)
 
 
+# Lower-case letters that compare like plain letters although Unicode does not decompose them.
+PLAIN_LETTERS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "đ": "d", "ð": "d", "ł": "l", "ŀ": "l",
+                 "ħ": "h"}
+
+
+def _accented_letters() -> dict[str, str]:
+    """Latin, Greek and Cyrillic letters with their base letter, and accents with nothing."""
+    bases = {}
+    for letter in map(chr, range(0x80, 0x2000)):
+        parts = unicodedata.normalize("NFKD", letter)
+        base = "".join(p for p in parts if not unicodedata.combining(p))
+        if base != letter and (base == "" or (len(base) == 1 and letter.isalpha())):
+            bases[letter] = base
+    return bases
+
+
+def folded_text(c) -> Column:
+    """A plain text that is equal for values that are equal under FOLD_COLLATION, for hashing:
+    lower case, without accents and trailing spaces."""
+    bases = _accented_letters()
+    letters = sorted(bases, key=lambda x: bases[x] == "")  # translate() drops what has no partner
+    out = F.translate(F.lower(_col(c)), "".join(letters), "".join(bases[x] for x in letters))
+    for letter, plain in PLAIN_LETTERS.items():
+        out = F.replace(out, F.lit(letter), F.lit(plain))
+    return F.rtrim(out)
+
+
 def js_trim(c) -> Column:
     """Trim Unicode white space from both ends, as the sign-up form does."""
     return F.regexp_replace(_col(c), f"^{_JS_SPACE}+|{_JS_SPACE}+$", "")

@@ -9,7 +9,7 @@ which has at most one row per minute that the key was active.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_UNIT = "minute"
@@ -43,15 +43,20 @@ def next_row(df: DataFrame, key: str, ts: str, tie: str, values: list[str], out:
     return _neighbour(df, key, ts, tie, values, out, forward=True)
 
 
-def rank_rows(df: DataFrame, key: str, ts: str, tie: str, out: str) -> DataFrame:
-    """Add ``out``: the row's place, from 1, among the rows of the same ``key`` in (``ts``, ``tie``) order."""
-    rows = df.withColumn("_b", F.date_trunc(BUCKET_UNIT, F.col(ts)))
+def count_earlier(df: DataFrame, key: str, ts: str, tie: str, counted: Column, out: str) -> DataFrame:
+    """Add ``out``: how many earlier rows of the same ``key`` in (``ts``, ``tie``) order are ``counted``."""
+    rows = df.withColumns({"_b": F.date_trunc(BUCKET_UNIT, F.col(ts)), "_one": F.when(counted, 1).otherwise(0)})
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (rows.groupBy(key, "_b").agg(F.sum("_one").alias("_n"))
               .select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    inner = F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, tie))
-    return rows.withColumn("_in", inner).join(counts, [key, "_b"]).withColumn(
-        out, F.col("_before") + F.col("_in")).drop("_b", "_in", "_before")
+    inner = Window.partitionBy(key, "_b").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_in", F.coalesce(F.sum("_one").over(inner), F.lit(0))).join(counts, [key, "_b"]).withColumn(
+        out, F.col("_before") + F.col("_in")).drop("_b", "_one", "_in", "_before")
+
+
+def rank_rows(df: DataFrame, key: str, ts: str, tie: str, out: str) -> DataFrame:
+    """Add ``out``: the row's place, from 1, among the rows of the same ``key`` in (``ts``, ``tie``) order."""
+    return count_earlier(df, key, ts, tie, F.lit(True), out).withColumn(out, F.col(out) + 1)
 
 
 def latest_until(rows: DataFrame, states: DataFrame, key: str, ts: str, since: str, rank: str,

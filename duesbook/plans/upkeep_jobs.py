@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime, timezone
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duesbook.operators import closing as C
 from duesbook.operators import loading as L
 from duesbook.operators import merging as G
 from duesbook.operators import month_store as S
 from duesbook.operators.inserts import insert_rows
 from duesbook.operators.reminders import dues_reminders
+from duesbook.operators.sharing import SHARED_TABLES, shared_copy
 from duesbook.plans.added_rows import add_rows, ledger_folder, read_current
-from duesbook.sources.tables import ALL_TABLES, LEDGER_TABLES, NOTIFICATIONS, empty_table, read_table
+from duesbook.sources.tables import ALL_TABLES, LEDGER_TABLES, NOTIFICATIONS, empty_table, read_table, table_path
 from duesbook.workspace import list_folders, materialize, new_output_dir
 
 LEDGERS = ("monthly_contributions", "penalties", "expenses")
@@ -86,3 +90,42 @@ def store_ledger_by_month(spark: SparkSession, root: str) -> DataFrame:
         S.read_all_months(spark, store, t).groupBy(F.col("month_year").alias("month"))
         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
         .select(F.lit(t).alias("table_name"), "month", "row_count", "amount") for t in LEDGERS])
+
+
+def close_ledger_month(spark: SparkSession, root: str, out: str, month: str, dues: Decimal, fine: Decimal,
+                       now: datetime = UPKEEP_TIME) -> DataFrame:
+    """Close ``month`` of the ledger at ``root``; the dues and penalties as they are afterwards
+    are written under ``out``.  Returns one row per ledger row changed or added."""
+    users, contributions, penalties = [read_table(spark, root, t) for t in ("users", "monthly_contributions", "penalties")]
+    fines = materialize(C.late_fines(users, contributions, penalties, month, fine, F.lit(now)))
+    bills = materialize(C.next_bills(users, contributions, month, dues, F.lit(now)))
+    (C.mark_overdue(contributions, month, F.lit(now)).unionByName(bills)
+     .write.parquet(table_path(out, "monthly_contributions")))
+    penalties.unionByName(fines).write.parquet(table_path(out, "penalties"))
+    return C.closing_changes(contributions, fines, bills, month)
+
+
+def close_month(spark: SparkSession, root: str, month: str = "2025-12", dues: Decimal = Decimal("500.00"),
+                fine: Decimal = Decimal("100.00")) -> DataFrame:
+    """Turn the month's unpaid dues overdue, fine the accounts that owe them, and bill every
+    active member for the next month."""
+    return close_ledger_month(spark, root, new_output_dir(spark, "closed_month"), month, dues, fine)
+
+
+def write_shared_copy(spark: SparkSession, root: str, out: str, secret: str) -> None:
+    """Write a copy of the ledger at ``root`` that names nobody under ``out``."""
+    for name in SHARED_TABLES:
+        shared_copy(read_table(spark, root, name), name, secret).write.parquet(table_path(out, name))
+
+
+def share_ledger_copy(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Copy the ledger without names, contact details or free text; returns the copy's accounts.
+
+    The same secret gives the same copy.  Without one, ``spark.duesbook.copySecret`` is taken,
+    and where that is unset too, a new secret that nobody knows.
+    """
+    out = new_output_dir(spark, "shared_ledger")
+    secret = secret or spark.conf.get("spark.duesbook.copySecret", None) or secrets.token_hex(32)
+    write_shared_copy(spark, root, out, secret)
+    return read_table(spark, out, "users").select(
+        "id", "username", "full_name", "email", "phone", "role", "is_active", "created_at")

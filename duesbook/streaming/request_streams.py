@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions.text import fold, is_blank, strip_white
-from duesbook.operators.accounts import accounts_by_folded_name, login_outcomes, route_of
+from duesbook.operators.accounts import MAX_LOGIN_ATTEMPTS, accounts_by_folded_name, login_outcomes, route_of
 from duesbook.sources.requests import PARSED_COLUMNS, parse_request_bodies
 from duesbook.sources.tables import read_table
 from duesbook.streaming.runner import run_append, run_available, table_stream, unseen_requests
@@ -29,8 +29,6 @@ from duesbook.workspace import materialize, new_output_dir, path_exists
 
 EVENT_DELAY = "26 hours"
 LATENESS = "1 day"
-# Failed logins per source and hour that raise an alert (the configured attempt limit).
-MAX_LOGIN_ATTEMPTS = 5
 
 
 def ingest_requests(spark: SparkSession, root: str, out_dir: str, checkpoint: str,

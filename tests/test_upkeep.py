@@ -161,3 +161,23 @@ def test_forecast_of_made_up_histories(spark):
         (4, "2025-12", 2, D("100.00"), "paid"), (5, "2025-12", 3, D("9.00"), "pending"), (6, "2025-13", 4, D("9.00"), "paid")])).collect()}
     assert set(got) == {1, 2, 3} and got[1].month == "2026-01"
     assert got[1].expected_paid == got[2].expected_paid > got[3].expected_paid >= 0
+
+
+def test_closing_a_closed_month_changes_nothing(spark, tmp_path):
+    root, first = data_root("sf0.01"), str(tmp_path / "first")
+    terms = ("2025-12", D("500.00"), D("100.00"))
+    changes = U.close_ledger_month(spark, root, first, *terms).collect()
+    assert {c.change for c in changes} == {"overdue", "fine", "bill"}
+    read_table(spark, root, "users").write.parquet(f"{first}/users.parquet")
+    assert U.close_ledger_month(spark, first, str(tmp_path / "second"), *terms).count() == 0
+    before = {r.id: r for r in read_table(spark, root, "monthly_contributions").collect()}
+    overdue = {c.id for c in changes if c.change == "overdue"}
+    for r in read_table(spark, first, "monthly_contributions").collect():
+        if r.id in overdue:
+            assert (r.status, r.updated_at) == ("overdue", dt.datetime(2026, 2, 1))
+        elif r.id in before:
+            assert r == before[r.id]
+        else:
+            assert (r.month_year, r.status, r.payment_method, r.created_at) == ("2026-01", "pending", "cash", dt.datetime(2026, 2, 1))
+    fines = [r for r in read_table(spark, first, "penalties").collect() if r.id in {c.id for c in changes if c.change == "fine"}]
+    assert fines and {(r.month_year, r.due_date, r.status) for r in fines} == {("2025-12", dt.date(2025, 12, 31), "pending")}
