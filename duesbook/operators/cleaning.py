@@ -86,7 +86,7 @@ def type_contribution_entries(entries: DataFrame, users: DataFrame) -> DataFrame
 
 
 def insert_contributions(typed: DataFrame, contributions: DataFrame) -> DataFrame:
-    """Accepted entries as new dues rows; ids continue after the highest existing id."""
+    """Accepted entries as new dues rows, with their ``entry_seq``; ids continue after the highest existing id."""
     from duesbook.operators.sequence import number_rows
 
     first_id = contributions.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
@@ -98,7 +98,7 @@ def insert_contributions(typed: DataFrame, contributions: DataFrame) -> DataFram
         F.lit(None).cast("long").alias("verified_by"),
         F.lit(None).cast("timestamp").alias("verified_at"),
         "notes", F.col("uploaded_at").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"))
+        F.lit(None).cast("timestamp").alias("updated_at"), "entry_seq")
 
 
 def contribution_entry_rejects(typed: DataFrame) -> DataFrame:

@@ -106,8 +106,8 @@ class RequestProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         # The batch feeds five operators; parse it once and keep it on shared storage.
-        parsed = materialize(parse_request_bodies(
-            unseen_requests(spark, batch, batch_id, f"{self.state}/seen")))
+        parsed = materialize(A.hide_passwords(parse_request_bodies(
+            unseen_requests(spark, batch, batch_id, f"{self.state}/seen"))))
         parsed.select("request_id", "received_at").write.mode("overwrite").parquet(f"{self.state}/seen/batch={batch_id}")
         if parsed.isEmpty():
             return  # later batches read the latest earlier snapshot, so nothing else needs writing
