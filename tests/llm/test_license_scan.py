@@ -52,3 +52,25 @@ def test_name_of_a_licence_without_the_words_around_it(spark):
     docs = spark.createDataFrame([(t,) for t in [plain, *["words of the text to read"] * 40]], "text string")
     got = {r.text: r.labels for r in L.scan_licenses(docs).select("doc.text", "found.labels").collect()}
     assert got[plain] == "mpl-2.0"
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    notice = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+    cases = {notice.format("General Public License", 2): "gpl,gpl-2", notice.format("General Public License", 3): "gpl,gpl-3",
+             notice.format("Lesser General Public License", "2.1"): "gpl,lgpl",
+             notice.format("Affero General Public License", 3): "agpl,gpl",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+             "nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+             "released under CC0 1.0 Universal": "cc0", "license version": ""}
+    docs = spark.createDataFrame([(t,) for t in [*cases, *["words of the text to read"] * 40]], "text string")
+    got = {r.text: r.labels for r in L.scan_licenses(docs).select("doc.text", "found.labels").collect()}
+    assert {t: got[t] for t in cases} == cases
+
+
+def test_plan_does_not_grow_with_the_templates(spark):
+    """Made-up licences of forty words each."""
+    many = tuple(L.Template(f"l{i}", " ".join(f"w{i}x{j}" for j in range(40)), f"w{i}x7 w{i}x8") for i in range(150))
+    docs = spark.createDataFrame([(f"so {t.text} it is",) for t in many], "text string")
+    got = L.scan_licenses(docs, many).select("doc.text", "found.labels", "found.score").collect()
+    assert {r.text: r.labels for r in got} == {f"so {t.text} it is": t.label for t in many}
+    assert min(r.score for r in got) > 0.999
