@@ -26,13 +26,15 @@ def clean_contributions(contributions: DataFrame, users: DataFrame) -> DataFrame
     enums cannot be fixed get a reason instead.
     """
     ids = users.select(F.col("id").alias("_uid")).distinct()
+    # A few officers verify most rows, so only the ids that occur are looked up among the accounts.
+    verifiers = contributions.select(F.col("verified_by").alias("_uid")).distinct().join(ids, "_uid", "left_semi")
     d = distinct_by(contributions)
     d = d.withColumns({"month_year": month_key("month_year"),
                        "status": norm_enum("status"),
                        "payment_method": norm_enum("payment_method")})
     d = (d.join(ids.withColumnRenamed("_uid", "member_id").withColumn("_member_ok", F.lit(True)),
                 "member_id", "left")
-         .join(ids.withColumnRenamed("_uid", "verified_by").withColumn("_verifier_ok", F.lit(True)),
+         .join(verifiers.withColumnRenamed("_uid", "verified_by").withColumn("_verifier_ok", F.lit(True)),
                "verified_by", "left"))
     reason = (F.when(~valid_month(F.col("month_year")), "month_year")
               .when(F.col("_member_ok").isNull(), "member_id")
