Number and append audit rows with a single shuffle

Symptom: process_request_stream shuffled about eight times its input, and much of that was new audit rows being numbered.
Evidence: on 0.07 GB it wrote 579 MB and read 869 MB of shuffle data. The rows were ordered by range, then shuffled again to rank them, and the joins behind them were read again for each use.
Fix: Rows keep their place from the range ordering, so numbering needs no second shuffle. The stream joins its audit events once and keeps them, in place of a copy of the numbered rows, and a log without appended rows is no longer joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2218 -> 1967 s, shuffle 5.88 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.69 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 478 -> 436 MB; at 6 GB of input CPU 10322 -> 8116 s, shuffle 36.65 -> 28.37 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 10.10 GB, longest task 150 -> 131 s, peak JVM execution memory of a task 706 -> 671 MB; with hot keys, at 1 GB of input CPU 2578 -> 2098 s, shuffle 5.83 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.68 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 478 -> 436 MB.

@@ -1,11 +1,11 @@
 """Dense, repeatable numbering of rows in a global order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.  Here
-the rows are range-partitioned on the (unique) order key, the partitioned rows are
-checkpointed so every later use sees the same partitions, per-partition counts
-(one row per partition, a bound set by the partition count) are prefix-summed
-and broadcast, and each row's number is its partition offset plus its rank
-inside the partition.
+the rows are range-partitioned on the (unique) order key, sorted and checkpointed
+with their place inside the partition, so every later use sees the same places.
+Per-partition counts (one row per partition, a bound set by the partition count)
+are prefix-summed and broadcast, and each row's number is its partition offset plus
+its place.  The rows themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -20,13 +20,12 @@ def number_rows(df: DataFrame, order: list[str | Column], out: str = "seq",
     from duesbook.workspace import materialize
 
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = materialize(df.repartitionByRange(*order_cols)
-                         .withColumn("_part", F.spark_partition_id()))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+                         .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    parts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_part").orderBy(*order_cols)
+    offsets = parts.select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_off"))
     base = start if isinstance(start, Column) else F.lit(start)
     return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (base + F.col("_off") + F.row_number().over(inside) - 1).cast("long"))
-            .drop("_part", "_off"))
+            .withColumn(out, (base + F.col("_off") + F.col("_place")).cast("long"))
+            .drop("_part", "_place", "_off"))

@@ -165,7 +165,8 @@ class RequestProcessor:
                 f"{self.state}/names_delta/batch={batch_id}")
             new_keys.write.mode("overwrite").parquet(f"{self.state}/taken_delta/batch={batch_id}")
 
-        append_events(spark, self.root, A.account_audit_events(parsed, regs, logins, logouts))
+        # Appending reads the events several times; they are joined once.
+        append_events(spark, self.root, materialize(A.account_audit_events(parsed, regs, logins, logouts)))
 
 
 def routes_message():
